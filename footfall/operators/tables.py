@@ -92,3 +92,18 @@ def upsert_latest(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Merge new rows into a latest-per-key table; a row never replaces a larger seq."""
     columns = [c for c in stored.columns if c not in ("key", "seq")]
     return latest_per_key(stored.unionByName(new_rows.select(*stored.columns)), columns)
+
+
+def read_all_committed(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Every committed version of an append-style table, with its ``version`` number."""
+    versions = _committed(spark, root)
+    frames = [spark.read.schema(schema).parquet(path).withColumn("version", F.lit(v))
+              for v, path in sorted(versions.items())]
+    if not frames:
+        from pyspark.sql import types as T
+        return spark.createDataFrame([], T.StructType(list(schema.fields) + [
+            T.StructField("version", T.IntegerType())]))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
