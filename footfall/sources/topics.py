@@ -17,9 +17,34 @@ def topic_path(tables_dir: str, topic: str) -> str:
     return f"{tables_dir.rstrip('/')}/{topic}.parquet"
 
 
+# Inputs smaller than this are left as they are however few splits they make.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
+
+
 def read_topic(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    """Read a landed topic in batch with the envelope schema."""
-    return spark.read.schema(ENVELOPE).parquet(topic_path(tables_dir, topic))
+    """Read a landed topic in batch with the envelope schema.
+
+    Decoding JSON payloads is the heaviest step of most jobs.  A Parquet
+    file splits only at row-group boundaries, so a topic stored in a few
+    large row groups would be decoded by a few tasks while the other cores
+    idle.  When a topic of some size yields fewer scan partitions than the
+    session's default parallelism, its rows are spread round-robin over that
+    many partitions first.  The spread never applies to inputs of many files
+    or row groups, and what it moves is bounded by those few row groups.
+    """
+    path = topic_path(tables_dir, topic)
+    df = spark.read.schema(ENVELOPE).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores and _stored_bytes(spark, path) >= SPREAD_MIN_BYTES:
+        df = df.repartition(cores)
+    return df
 
 
 def stream_path(path: str) -> str:
