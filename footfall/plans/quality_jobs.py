@@ -18,6 +18,8 @@ from footfall.schemas import POSITIONS, SETTINGS, SIGHTINGS, SIGNUPS, TOPICS
 from footfall.sources.decode import (
     parse_once, reject_positions, reject_settings, reject_sightings, reject_signups,
 )
+from footfall.session import run_folder
+from footfall.sources.sinks import write_one_per_seq, write_quarantine
 from footfall.sources.topics import one_per_seq, read_topic
 
 REJECTORS = {
@@ -29,7 +31,9 @@ REJECTORS = {
 
 
 def decode_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid sign-ups as typed rows, one per seq."""
+    """Valid sign-ups as typed rows, one per seq; rejects go to a quarantine table."""
+    raw = read_topic(spark, tables_dir, SIGNUPS)
+    write_quarantine(reject_signups(raw), f"{run_folder(spark, 'decode_signups')}/quarantine")
     return one_per_seq(inputs.signups(spark, tables_dir))
 
 
@@ -49,15 +53,31 @@ def payload_generations(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sightings")))
 
 
-def reject_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of the four topics that fails decoding, with topic, seq, key and reason."""
     return union_all([tagged_rejects(REJECTORS[t](read_topic(spark, tables_dir, t)), t)
                       for t in TOPICS])
 
 
+def reject_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records of the four topics, with topic, seq, key and reason.
+
+    The raw rows of each topic's rejects are written, unchanged and with their
+    reason, to a quarantine table per topic; the report is then read from
+    those tables, so each topic is decoded once.
+    """
+    root = run_folder(spark, "reject_bad_records")
+    frames = []
+    for t in TOPICS:
+        path = f"{root}/{t}"
+        write_quarantine(REJECTORS[t](read_topic(spark, tables_dir, t)), path)
+        frames.append(tagged_rejects(spark.read.parquet(path), t))
+    return union_all(frames)
+
+
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records per topic and reason."""
-    return summary_of(reject_bad_records(spark, tables_dir))
+    return summary_of(rejected(spark, tables_dir))
 
 
 def position_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +91,14 @@ def position_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seqs landed more than once in each topic, with their number of copies."""
+    """Seqs landed more than once in each topic, with their number of copies.
+
+    Also writes a copy of each topic with one row per seq, so later loads can
+    start from records that are each stored once.
+    """
+    root = run_folder(spark, "landing_duplicates")
+    for t in TOPICS:
+        write_one_per_seq(read_topic(spark, tables_dir, t), f"{root}/{t}.parquet")
     return union_all([landing_copies(read_topic(spark, tables_dir, t).select("seq"), t)
                       for t in TOPICS])
 

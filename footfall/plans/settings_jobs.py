@@ -13,11 +13,18 @@ from footfall.operators.settings import (
 from footfall.plans import inputs
 from footfall.schemas import SETTINGS
 from footfall.sources.decode import reject_settings
+from footfall.session import run_folder
+from footfall.sources.sinks import write_quarantine
 from footfall.sources.topics import one_per_seq, read_topic
 
 
 def settings_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The decoded settings log, one row per seq, defaults filled and deletions kept."""
+    """The decoded settings log, one row per seq, defaults filled and deletions kept.
+
+    Rejected records go to a quarantine table with their reason.
+    """
+    raw = read_topic(spark, tables_dir, SETTINGS)
+    write_quarantine(reject_settings(raw), f"{run_folder(spark, 'settings_defaults')}/quarantine")
     return one_per_seq(inputs.settings_log(spark, tables_dir))
 
 
@@ -27,8 +34,14 @@ def settings_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def settings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity intervals of each sensor's setting versions."""
-    return history_of(inputs.settings_log(spark, tables_dir))
+    """Validity intervals of each sensor's setting versions, also stored as a history table.
+
+    The stored table is clustered by sensor key and version (seq).
+    """
+    history = history_of(inputs.settings_log(spark, tables_dir))
+    (history.repartition("key").sortWithinPartitions("key", "seq")
+     .write.parquet(f"{run_folder(spark, 'settings_history')}/history"))
+    return history
 
 
 def enrich_with_latest_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
