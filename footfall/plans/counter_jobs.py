@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.timebuckets import epoch_window_start
 from footfall.operators.counters import count_history, first_record_per_key
 from footfall.operators.profiles import device_profile as profile_of
+from footfall.operators.sensors import daily_rssi_drift
 from footfall.operators.windows import presence_counts_per_window, unique_devices_per_window
 from footfall.plans import inputs
 from footfall.sources.topics import one_per_seq
@@ -82,6 +83,13 @@ def rssi_profile_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.avg("rssi").cast("double").alias("mean_rssi")))
 
 
+def sensor_rssi_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and UTC day: median rssi of its valid sightings and its change since its last day."""
+    s = one_per_seq(inputs.sightings(spark, tables_dir)
+                    .select("seq", "sensorName", "seenEpoch", "rssi"))
+    return daily_rssi_drift(s)
+
+
 def sensor_hourly_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid sightings and distinct devices per sensor and UTC hour."""
     s = one_per_seq(inputs.sightings(spark, tables_dir)

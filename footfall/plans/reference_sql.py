@@ -453,3 +453,23 @@ SELECT {_arrival_day('arrived')} AS day,
        count(*) AS sightings
 FROM (SELECT arrived, epoch_us(arrived) / 1000000.0 - seenEpoch AS lag FROM sighting_rows)
 GROUP BY 1, 2"""
+
+SENSOR_RSSI_DRIFT = DECODED_TOPICS + f"""
+SELECT sensorName, day, sightings, median_rssi,
+       lag(day) OVER w AS prev_day,
+       lag(median_rssi) OVER w AS prev_median_rssi,
+       median_rssi - lag(median_rssi) OVER w AS median_change
+FROM (SELECT sensorName, {_day('seenEpoch')} AS day, count(*) AS sightings,
+             CAST(quantile_cont(rssi, 0.5) AS DOUBLE) AS median_rssi
+      FROM sighting_rows GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY sensorName ORDER BY day)"""
+
+SETTINGS_CHANGE_IMPACT_DAILY = DECODED_TOPICS + f"""
+SELECT sensorName, day, sightings, asof_devices, latest_devices,
+       latest_devices - asof_devices AS device_change, changed_sightings
+FROM (SELECT a.sensorName, {_day('a.seenEpoch')} AS day, count(*) AS sightings,
+             count(DISTINCT CASE WHEN a.position <> 'NO_POSITION' THEN a.key END) AS asof_devices,
+             count(DISTINCT CASE WHEN l.position <> 'NO_POSITION' THEN l.key END) AS latest_devices,
+             sum(CASE WHEN a.position <> l.position THEN 1 ELSE 0 END) AS changed_sightings
+      FROM sighting_asof a JOIN sighting_latest l USING (seq)
+      GROUP BY 1, 2)"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.presence import classify_asof
+from footfall.operators.sensors import daily_settings_impact
 from footfall.operators.settings import (
     SETTING_COLUMNS, enrich_with_latest, settings_history as history_of,
     settings_latest as latest_of, unordered_edges, with_position,
@@ -76,19 +77,30 @@ def unknown_sensor_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.max("arrived").alias("last_arrived")))
 
 
-def asof_latest_zone_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sightings whose zone at arrival differs from their zone under today's settings."""
+def _zones_asof_and_latest(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
+    """Each valid sighting (one per seq) with its zone at arrival and under today's settings."""
     s = one_per_seq(inputs.sightings(spark, tables_dir)
-                    .select("key", "seq", "arrived", "sensorName", "rssi"))
+                    .select(*dict.fromkeys(["key", "seq", "arrived", "sensorName", "rssi"] + keep)))
     asof = (classify_asof(s, inputs.history(spark, tables_dir))
-            .select("seq", "key", "arrived", "sensorName", "rssi",
+            .select(*dict.fromkeys(["seq", "key", "arrived", "sensorName", "rssi"] + keep),
                     F.col("position").alias("asof_position")))
-    both = with_position(enrich_with_latest(asof, inputs.latest(spark, tables_dir)),
+    return with_position(enrich_with_latest(asof, inputs.latest(spark, tables_dir)),
                          "latest_position")
+
+
+def asof_latest_zone_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sightings whose zone at arrival differs from their zone under today's settings."""
+    both = _zones_asof_and_latest(spark, tables_dir, [])
     return (both.where(F.col("asof_position") != F.col("latest_position"))
             .select("seq", "key", "sensorName", "rssi", "asof_position", "latest_position"))
 
 
+def settings_change_impact_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and UTC day of sighting time: in-range devices under the setting at
+    arrival and under today's setting, and how many sightings change zone."""
+    return daily_settings_impact(_zones_asof_and_latest(spark, tables_dir, ["seenEpoch"]))
+
+
 def settings_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor key: versions, deletions, rejected records, last change and liveness."""
     valid = one_per_seq(inputs.settings_log(spark, tables_dir).select("key", "seq", "arrived",

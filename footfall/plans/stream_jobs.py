@@ -102,6 +102,15 @@ def daily_unique_devices_stream(spark: SparkSession, tables_dir: str) -> DataFra
             .agg(F.max_by("devices", "version").alias("devices")))
 
 
+def hourly_unique_devices_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live distinct devices per UTC hour of sighting time, latest value per hour."""
+    decoded = decode_positions(stream_topic(spark, topic_path(tables_dir, POSITIONS)))
+    emitted = _windowed(spark, live_unique_devices(decoded, "1 hour", "6 hours"), "update",
+                        "hourly_unique_devices_stream")
+    return (emitted.groupBy("window_start")
+            .agg(F.max_by("devices", "version").alias("devices")))
+
+
 def minute_presence_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live devices per zone and UTC minute, each window emitted once it closes."""
     decoded = decode_positions(stream_topic(spark, topic_path(tables_dir, POSITIONS)))

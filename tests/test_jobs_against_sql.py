@@ -42,6 +42,7 @@ CASES = [
     (C.device_profile, R.DEVICE_PROFILE),
     (C.rssi_profile_per_sensor, R.RSSI_PROFILE_PER_SENSOR),
     (C.sensor_hourly_sightings, R.SENSOR_HOURLY_SIGHTINGS),
+    (C.sensor_rssi_drift, R.SENSOR_RSSI_DRIFT),
     (S.settings_defaults, R.SETTINGS_DEFAULTS),
     (S.settings_latest, R.SETTINGS_LATEST),
     (S.settings_history, R.SETTINGS_HISTORY),
@@ -51,6 +52,7 @@ CASES = [
     (S.unknown_sensor_sightings, R.UNKNOWN_SENSOR_SIGHTINGS),
     (S.asof_latest_zone_changes, R.ASOF_LATEST_ZONE_CHANGES),
     (S.settings_audit, R.SETTINGS_AUDIT),
+    (S.settings_change_impact_daily, R.SETTINGS_CHANGE_IMPACT_DAILY),
     (S.silent_sensors, R.SILENT_SENSORS),
     (Q.decode_signups, R.DECODE_SIGNUPS),
     (Q.location_defaults, R.LOCATION_DEFAULTS),

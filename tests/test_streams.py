@@ -9,10 +9,13 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from footfall.operators.counters import distinct_key_count
 from footfall.operators.presence import presence_positions
 from footfall.operators.profiles import device_profile
 from footfall.operators.settings import settings_history, settings_latest
+from footfall.plans import counter_jobs, stream_jobs
 from footfall.schemas import DEVICES_COUNTER_KEY, POSITIONS, SETTINGS, SIGHTINGS
 from footfall.sources.decode import (
     decode_positions, decode_settings, decode_sightings, reject_positions,
@@ -138,3 +141,29 @@ def test_positions_stream_round_trips_through_the_topic(spark, odd):
     cols = ["key", "seq", "position", "sensorName", "rssi", "seenEpoch"]
     got = one_per_seq(written.select(*cols))
     assert normalized(got.collect()) == normalized(batch.select(*cols).collect())
+
+
+def test_windowed_unique_device_streams_equal_batch(spark, odd):
+    # One micro-batch: the watermark drops nothing, so every window is complete.
+    for stream_job, batch_job in ((stream_jobs.daily_unique_devices_stream,
+                                   counter_jobs.daily_unique_devices),
+                                  (stream_jobs.hourly_unique_devices_stream,
+                                   counter_jobs.hourly_unique_devices)):
+        got = stream_job(spark, odd)
+        want = batch_job(spark, odd)
+        assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
+
+
+def test_minute_presence_stream_emits_closed_windows_as_batch(spark, odd):
+    # Append mode emits a window once the watermark, ten minutes behind the
+    # latest sighting time, passes its end; later windows stay open.
+    got = normalized(stream_jobs.minute_presence_counts_stream(spark, odd).collect())
+    want = counter_jobs.minute_presence_counts(spark, odd)
+    last_seen = (decode_positions(read_topic(spark, odd, POSITIONS))
+                 .agg(F.max("seenEpoch")).first()[0])
+    closed = want.where(F.unix_seconds("window_start") + 60 <= F.lit(last_seen - 600))
+    closed_rows = normalized(closed.select("window_start", "position", "devices").collect())
+    assert closed_rows
+    assert set(closed_rows) <= set(got)
+    assert set(got) <= set(normalized(want.select("window_start", "position", "devices")
+                                      .collect()))
