@@ -76,6 +76,18 @@ def unique_devices_by_manufacturer(spark: SparkSession, tables_dir: str) -> Data
             .groupBy("manufacturer").agg(F.count_distinct("key").alias("devices")))
 
 
+def device_os_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct in-range devices per UTC day of sighting time and reported operating system.
+
+    Devices report their system in varying case ("iOS", "ios"), so names are
+    folded to lower case; a device that reports no system counts under null,
+    and one that reports several on a day counts under each.
+    """
+    rows = positions_of(spark, tables_dir, distinct_seq=False).select(
+        "key", epoch_day("seenEpoch").alias("day"), F.lower("event.device.os").alias("os"))
+    return rows.groupBy("day", "os").agg(F.count_distinct("key").alias("devices"))
+
+
 def unique_devices_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct in-range devices by city, with subtotals per state, country and overall.
 

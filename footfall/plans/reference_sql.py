@@ -473,3 +473,10 @@ FROM (SELECT a.sensorName, {_day('a.seenEpoch')} AS day, count(*) AS sightings,
              sum(CASE WHEN a.position <> l.position THEN 1 ELSE 0 END) AS changed_sightings
       FROM sighting_asof a JOIN sighting_latest l USING (seq)
       GROUP BY 1, 2)"""
+
+DEVICE_OS_MIX_DAILY = DECODED_TOPICS + f""",
+reported_os AS (
+  SELECT DISTINCT seq, lower(json_extract_string(v, '$.device.os')) AS os FROM sighting_raw)
+SELECT {_day('seenEpoch')} AS day, os, count(DISTINCT key) AS devices
+FROM presence JOIN reported_os USING (seq)
+GROUP BY 1, 2"""

@@ -21,6 +21,7 @@ CASES = [
     (P.unique_devices_per_spot, R.UNIQUE_DEVICES_PER_SPOT),
     (P.unique_devices_by_manufacturer, R.UNIQUE_DEVICES_BY_MANUFACTURER),
     (P.unique_devices_by_country, R.UNIQUE_DEVICES_BY_COUNTRY),
+    (P.device_os_mix_daily, R.DEVICE_OS_MIX_DAILY),
     (P.top_devices_by_sightings, R.TOP_DEVICES_BY_SIGHTINGS),
     (P.returning_devices_daily, R.RETURNING_DEVICES_DAILY),
     (P.visit_frequency_histogram, R.VISIT_FREQUENCY_HISTOGRAM),
