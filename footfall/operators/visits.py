@@ -22,36 +22,39 @@ VISIT_GAP_SECONDS = 900
 
 
 def visits(positions: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS,
-           bucket: str = "hour") -> DataFrame:
-    """One row per visit: key, visit_start, visit_end, sightings, best_position.
+           bucket: str = "hour", by: tuple[str, ...] = ("key",)) -> DataFrame:
+    """One row per visit: the ``by`` columns, visit_start, visit_end, sightings, best_position.
 
-    A visit starts at a key's first row and at every row whose ``seenEpoch``
-    exceeds the previous one by more than ``gap_seconds``; equal times never
-    split.  ``positions`` holds one row per record (landing copies removed).
+    Visits are cut per distinct value of ``by`` (the device key by default;
+    a spot and a key give visits to one spot).  A visit starts at a group's
+    first row and at every row whose ``seenEpoch`` exceeds the previous one
+    by more than ``gap_seconds``; equal times never split.  ``positions``
+    holds one row per record (landing copies removed).
     """
+    by = list(by)
     points = (positions
-              .groupBy("key", F.col("seenEpoch").cast("long").alias("t"))
+              .groupBy(*by, F.col("seenEpoch").cast("long").alias("t"))
               .agg(F.count(F.lit(1)).alias("n"), F.max(zone_code("position")).alias("code"))
               .withColumn("b", epoch_bucket("t", bucket)))
-    in_bucket = Window.partitionBy("key", "b").orderBy("t")
+    in_bucket = Window.partitionBy(*by, "b").orderBy("t")
     fragments = (points
                  .withColumn("new", F.coalesce(F.col("t") - F.lag("t").over(in_bucket)
                                                > F.lit(gap_seconds), F.lit(True)).cast("int"))
                  .withColumn("frag", F.sum("new").over(in_bucket.rowsBetween(
                      Window.unboundedPreceding, Window.currentRow)))
-                 .groupBy("key", "b", "frag")
+                 .groupBy(*by, "b", "frag")
                  .agg(F.min("t").alias("start"), F.max("t").alias("end"),
                       F.sum("n").alias("n"), F.max("code").alias("code")))
-    per_key = Window.partitionBy("key").orderBy("start")
+    per_key = Window.partitionBy(*by).orderBy("start")
     return (fragments
             .withColumn("new", F.coalesce(F.col("start") - F.lag("end").over(per_key)
                                           > F.lit(gap_seconds), F.lit(True)).cast("int"))
             .withColumn("visit", F.sum("new").over(per_key.rowsBetween(
                 Window.unboundedPreceding, Window.currentRow)))
-            .groupBy("key", "visit")
+            .groupBy(*by, "visit")
             .agg(F.min("start").alias("visit_start"), F.max("end").alias("visit_end"),
                  F.sum("n").alias("sightings"), F.max("code").alias("code"))
-            .select("key", "visit_start", "visit_end", F.col("sightings").cast("long"),
+            .select(*by, "visit_start", "visit_end", F.col("sightings").cast("long"),
                     zone_name("code").alias("best_position")))
 
 
@@ -63,3 +66,19 @@ def daily_dwell(visit_rows: DataFrame) -> DataFrame:
                  F.count_distinct("key").alias("devices"),
                  F.avg(dwell).cast("double").alias("mean_dwell"),
                  F.max(dwell).cast("long").alias("max_dwell")))
+
+
+def dwell_per_spot(spot_visits: DataFrame) -> DataFrame:
+    """Per spot, UTC day of visit start and closest zone: visits, visitors and dwell in seconds.
+
+    ``spot_visits`` holds visits cut per (spotId, key); each visit counts
+    once, in the closest zone it reached.
+    """
+    dwell = F.col("visit_end") - F.col("visit_start")
+    return (spot_visits
+            .groupBy("spotId", epoch_day("visit_start").alias("day"),
+                     F.col("best_position").alias("position"))
+            .agg(F.count(F.lit(1)).alias("visits"),
+                 F.count_distinct("key").alias("devices"),
+                 F.sum(dwell).cast("long").alias("total_dwell"),
+                 F.avg(dwell).cast("double").alias("mean_dwell")))

@@ -16,7 +16,7 @@ from footfall.operators.counters import distinct_key_count
 from footfall.operators.presence import classify_asof, presence_positions
 from footfall.operators.settings import enrich_with_latest, with_position
 from footfall.operators.tables import latest_position_per_key
-from footfall.operators.visits import daily_dwell, visits
+from footfall.operators.visits import daily_dwell, dwell_per_spot, visits
 from footfall.operators.windows import presence_counts_per_window
 from footfall.plans import inputs
 from footfall.sources.topics import one_per_seq
@@ -64,6 +64,11 @@ def daily_visit_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_dwell(visits(positions_of(spark, tables_dir)))
 
 
+def zone_dwell_per_spot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per venue spot, UTC day and closest zone: visits to the spot, visitors and dwell time."""
+    return dwell_per_spot(visits(positions_of(spark, tables_dir), by=("spotId", "key")))
+
+
 def unique_devices_per_spot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct in-range devices per venue spot over all time."""
     return (positions_of(spark, tables_dir, distinct_seq=False)

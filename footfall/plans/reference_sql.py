@@ -480,3 +480,25 @@ reported_os AS (
 SELECT {_day('seenEpoch')} AS day, os, count(DISTINCT key) AS devices
 FROM presence JOIN reported_os USING (seq)
 GROUP BY 1, 2"""
+
+SPOT_VISITS = """
+spot_visit_points AS (
+  SELECT spotId, key, seenEpoch, position,
+         CASE WHEN seenEpoch - lag(seenEpoch) OVER w > 900 OR lag(seenEpoch) OVER w IS NULL
+              THEN 1 ELSE 0 END AS new_visit
+  FROM presence WINDOW w AS (PARTITION BY spotId, key ORDER BY seenEpoch)),
+spot_visit_ids AS (
+  SELECT *, sum(new_visit) OVER (PARTITION BY spotId, key ORDER BY seenEpoch, new_visit DESC
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+  FROM spot_visit_points),
+spot_visits AS (
+  SELECT spotId, key, min(seenEpoch)::BIGINT AS visit_start, max(seenEpoch)::BIGINT AS visit_end,
+         max(""" + _code("position") + """) AS code
+  FROM spot_visit_ids GROUP BY spotId, key, visit)
+"""
+
+ZONE_DWELL_PER_SPOT = DECODED_TOPICS + "," + SPOT_VISITS + f"""
+SELECT spotId, {_day('visit_start')} AS day, {_name('code')} AS position, count(*) AS visits,
+       count(DISTINCT key) AS devices, sum(visit_end - visit_start)::BIGINT AS total_dwell,
+       avg(visit_end - visit_start) AS mean_dwell
+FROM spot_visits GROUP BY 1, 2, 3"""

@@ -18,6 +18,7 @@ CASES = [
     (P.latest_device_position, R.LATEST_DEVICE_POSITION),
     (P.device_visit_sessions, R.DEVICE_VISIT_SESSIONS),
     (P.daily_visit_dwell, R.DAILY_VISIT_DWELL),
+    (P.zone_dwell_per_spot, R.ZONE_DWELL_PER_SPOT),
     (P.unique_devices_per_spot, R.UNIQUE_DEVICES_PER_SPOT),
     (P.unique_devices_by_manufacturer, R.UNIQUE_DEVICES_BY_MANUFACTURER),
     (P.unique_devices_by_country, R.UNIQUE_DEVICES_BY_COUNTRY),
