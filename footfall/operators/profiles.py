@@ -55,12 +55,26 @@ def profile_state(sightings: DataFrame) -> ProfileState:
     return ProfileState(scalars, sensors, days)
 
 
-def merge_profiles(old: ProfileState, new: ProfileState) -> ProfileState:
-    """Merge two profile states: minimum, maximum and sum of the scalars, union of the pairs."""
-    scalars = (old.scalars.unionByName(new.scalars).groupBy("key")
+def union_states(states: list[ProfileState]) -> ProfileState:
+    """All rows of several profile states, not yet reduced."""
+    first, *rest = states
+    scalars, sensors, days = first.scalars, first.sensors, first.days
+    for st in rest:
+        scalars = scalars.unionByName(st.scalars)
+        sensors = sensors.unionByName(st.sensors)
+        days = days.unionByName(st.days)
+    return ProfileState(scalars, sensors, days)
+
+
+def reduce_state(state: ProfileState) -> ProfileState:
+    """One scalar row per key (minimum, maximum and sum) and distinct pairs."""
+    scalars = (state.scalars.groupBy("key")
                .agg(F.min("first_seen").alias("first_seen"),
                     F.max("last_seen").alias("last_seen"),
                     F.sum("sightings").cast("long").alias("sightings")))
-    return ProfileState(scalars,
-                        old.sensors.unionByName(new.sensors).distinct(),
-                        old.days.unionByName(new.days).distinct())
+    return ProfileState(scalars, state.sensors.distinct(), state.days.distinct())
+
+
+def merge_profiles(old: ProfileState, new: ProfileState) -> ProfileState:
+    """Merge two profile states: minimum, maximum and sum of the scalars, union of the pairs."""
+    return reduce_state(union_states([old, new]))

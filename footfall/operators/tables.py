@@ -44,6 +44,11 @@ def _committed(spark: SparkSession, root: str) -> dict[int, str]:
     return out
 
 
+def committed_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed versions of a stored table: version number to its folder."""
+    return _committed(spark, root)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Committed version numbers of a stored table, oldest first."""
     return sorted(_committed(spark, root))

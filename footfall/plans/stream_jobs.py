@@ -23,7 +23,7 @@ from footfall.sources.decode import (
 from footfall.sources.topics import read_topic, stream_topic, topic_path
 from footfall.streaming import counters, tables
 from footfall.streaming.positions import start_positions, written_positions
-from footfall.streaming.runner import run_to_end, start
+from footfall.streaming.runner import run_to_end, start, use_rocksdb_state
 from footfall.streaming.windows import live_presence_counts, live_unique_devices
 
 DEVICES_METRIC = "unique_devices_detected"
@@ -83,6 +83,7 @@ def presence_positions_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _windowed(spark: SparkSession, stream: DataFrame, mode: str, job: str) -> DataFrame:
+    use_rocksdb_state(spark)
     root = run_folder(spark, job)
 
     def publish(batch: DataFrame, batch_id: int) -> None:

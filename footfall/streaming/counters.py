@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.operators.counters import stamp_counts
 from footfall.operators.tables import commit, read_all_committed
 from footfall.sources.sinks import encode_counts
-from footfall.streaming.runner import start
+from footfall.streaming.runner import start, use_rocksdb_state
 
 COUNT_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
@@ -52,7 +52,12 @@ def start_counter(spark: SparkSession, raw_stream: DataFrame, decode, reject,
                   counter_key: str, metric: str, run: CounterRun,
                   available_now: bool = False, trigger: str = "1 second"
                   ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the counter query and its quarantine query on one raw topic stream."""
+    """Start the counter query and its quarantine query on one raw topic stream.
+
+    The counter remembers every key it has seen, so its state is kept in
+    RocksDB on disk.
+    """
+    use_rocksdb_state(spark)
     counts = running_count(decode(raw_stream), counter_key, metric)
 
     def publish(batch: DataFrame, batch_id: int) -> None:

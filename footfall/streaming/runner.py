@@ -12,9 +12,12 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 def use_rocksdb_state(spark) -> None:
     """Keep stream state in RocksDB, which spills to disk instead of holding it on the heap.
 
-    The provider is fixed when a checkpoint is first written.
+    A provider the session already names other than Spark's default is left
+    as it is.  The provider is fixed when a checkpoint is first written.
     """
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+    current = spark.conf.get(STATE_STORE_CONF, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
 
 
 def start(writer, checkpoint: str, trigger: str | None = None,

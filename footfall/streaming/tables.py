@@ -1,8 +1,10 @@
 """Stored tables kept current from a stream: settings, device profiles, latest positions.
 
-Each micro-batch is merged into the table's latest committed version and
-written as the version named by the batch id, so a replayed batch is skipped
-and a restart resumes from the checkpoint's progress.
+Each micro-batch is committed under its batch id, so a replayed batch is
+skipped and a restart resumes from the checkpoint's progress.  The settings
+table is small and is rewritten whole each batch; the device-profile table
+grows with the devices, so each batch writes only a delta and compacted bases
+are written now and then.
 """
 
 from __future__ import annotations
@@ -12,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.profiles import ProfileState, merge_profiles, profile_state
+from footfall.operators.profiles import ProfileState, profile_state, reduce_state
 from footfall.operators.settings import SETTING_COLUMNS, last_record_per_key
-from footfall.operators.tables import commit, current_version, read_current
+from footfall.operators.tables import commit, committed_paths, current_version, read_current
 from footfall.sources.decode import decode_settings, decode_sightings, reject_settings, reject_sightings
 from footfall.sources.topics import one_per_seq
-from footfall.streaming.runner import start
+from footfall.streaming.runner import start, use_rocksdb_state
 
 SETTING_STATE_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
@@ -114,26 +116,66 @@ def _table_to_state(table: DataFrame) -> ProfileState:
         table.where(part == "days").select("key", "day"))
 
 
+# A compacted base of the profile table is written every this many batches.
+PROFILE_COMPACT_EVERY = 100
+
+
+def _profile_parts(table: str) -> tuple[str, str]:
+    return f"{table.rstrip('/')}/deltas", f"{table.rstrip('/')}/bases"
+
+
+def stored_profile_state(spark: SparkSession, table: str,
+                         upto: int | None = None) -> ProfileState:
+    """The profile state as of batch ``upto`` (the latest when None), reduced per key.
+
+    It is the latest compacted base at or before ``upto`` merged with the
+    per-batch deltas committed after that base.
+    """
+    deltas_root, bases_root = _profile_parts(table)
+
+    def within(versions: dict[int, str]) -> dict[int, str]:
+        return {v: p for v, p in versions.items() if upto is None or v <= upto}
+
+    bases = within(committed_paths(spark, bases_root))
+    base_version = max(bases, default=-1)
+    paths = [bases[base_version]] if bases else []
+    paths += [p for v, p in sorted(within(committed_paths(spark, deltas_root)).items())
+              if v > base_version]
+    if not paths:
+        return _table_to_state(spark.createDataFrame([], PROFILE_STATE_SCHEMA))
+    stored = spark.read.schema(PROFILE_STATE_SCHEMA).parquet(*paths)
+    return reduce_state(_table_to_state(stored))
+
+
 def start_profile_table(spark: SparkSession, raw_stream: DataFrame, table: str,
-                        quarantine: str, checkpoint: str, copy_horizon: str = "1 hour",
-                        available_now: bool = False, trigger: str = "1 second"
-                        ) -> StreamingQuery:
+                        quarantine: str, checkpoint: str, available_now: bool = False,
+                        trigger: str = "1 second",
+                        compact_every: int = PROFILE_COMPACT_EVERY) -> StreamingQuery:
     """Keep the device-profile table at ``table`` current from the sightings stream.
 
-    Landing copies share seq and arrival time; they are removed by a streaming
-    de-duplication on (seq, arrived) whose state is dropped once the arrival
-    watermark is ``copy_horizon`` past, which bounds it.  Files arrive in
-    arrival order, so copies fall well within the horizon.
+    Landing copies share a seq and are removed exactly by a streaming
+    de-duplication on seq without a watermark, so no record is ever dropped
+    as late, whatever order files arrive in; its state holds one small entry
+    per record id, kept in RocksDB on disk.
+
+    Each micro-batch writes only the profile state of its own records, as a
+    delta committed under its batch id, so a batch costs work in proportion
+    to its size, not to the table.  Every ``compact_every`` batches the latest
+    base and the deltas after it are merged into a new base, which bounds
+    what readers merge.  Both are committed by batch id, so a replayed batch
+    is applied once.
     """
-    unique = (raw_stream.withWatermark("arrived", copy_horizon)
-              .dropDuplicates(["seq", "arrived"]))
+    use_rocksdb_state(spark)
+    deltas_root, bases_root = _profile_parts(table)
+    unique = raw_stream.dropDuplicates(["seq"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         rows = decode_sightings(batch).select("key", "seq", "sensorName", "seenEpoch")
-        stored = _table_to_state(read_current(spark, table, PROFILE_STATE_SCHEMA))
-        merged = merge_profiles(stored, profile_state(rows))
-        commit(spark, table, batch_id, _state_to_table(merged))
+        commit(spark, deltas_root, batch_id, _state_to_table(profile_state(rows)))
+        if batch_id % compact_every == compact_every - 1:
+            commit(spark, bases_root, batch_id,
+                   _state_to_table(stored_profile_state(spark, table, upto=batch_id)))
         commit(spark, quarantine, batch_id, reject_sightings(batch)
                .select("key", "value", "seq", "arrived", "reason"))
         batch.unpersist()
@@ -142,8 +184,8 @@ def start_profile_table(spark: SparkSession, raw_stream: DataFrame, table: str,
 
 
 def current_profiles(spark: SparkSession, table: str) -> DataFrame:
-    """The device-profile table from its latest committed state."""
-    return _table_to_state(read_current(spark, table, PROFILE_STATE_SCHEMA)).profile()
+    """The device-profile table as of the latest committed batch."""
+    return stored_profile_state(spark, table).profile()
 
 
 def table_version(spark: SparkSession, table: str) -> int:

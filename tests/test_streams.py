@@ -15,6 +15,7 @@ from footfall.operators.counters import distinct_key_count
 from footfall.operators.presence import presence_positions
 from footfall.operators.profiles import device_profile
 from footfall.operators.settings import settings_history, settings_latest
+from footfall.operators.tables import committed_paths
 from footfall.plans import counter_jobs, stream_jobs
 from footfall.schemas import DEVICES_COUNTER_KEY, POSITIONS, SETTINGS, SIGHTINGS
 from footfall.sources.decode import (
@@ -127,6 +128,24 @@ def test_profile_stream_equals_batch(spark, odd):
     assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
 
 
+def test_profile_stream_equals_batch_in_any_file_order(spark, odd):
+    # The newest file lands first and the oldest last, hours behind in arrival
+    # time; compaction every two batches makes readers merge bases and deltas.
+    base, live, files = staged(odd, SIGHTINGS)
+    for stage in ([3], [1, 2], [0]):
+        publish(files, live, stage)
+        raw = stream_topic(spark, live, max_files_per_trigger=1)
+        run_to_end(tables.start_profile_table(spark, raw, f"{base}/table", f"{base}/q",
+                                              f"{base}/ckpt", available_now=True,
+                                              compact_every=2))
+    assert sorted(committed_paths(spark, f"{base}/table/bases")) == [1, 3]
+    got = tables.current_profiles(spark, f"{base}/table")
+    rows = one_per_seq(decode_sightings(read_topic(spark, odd, SIGHTINGS))
+                       .select("key", "seq", "sensorName", "seenEpoch"))
+    want = device_profile(rows)
+    assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
+
+
 def test_positions_stream_round_trips_through_the_topic(spark, odd):
     base, live, files = staged(odd, SIGHTINGS)
     publish(files, live, range(PARTS))
