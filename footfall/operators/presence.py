@@ -3,7 +3,9 @@
 Each valid sighting is matched to the setting in force for its sensor when it
 arrived (the defaults when none is), classified into IN, LIMIT, OUT or
 NO_POSITION, and kept when it is in range.  The settings lookup is a
-broadcast join, so the sightings are never shuffled for it.
+broadcast join while the settings history is within its size bound, so the
+sightings are not shuffled for it; past the bound both sides shuffle on the
+sensor key.
 """
 
 from __future__ import annotations
