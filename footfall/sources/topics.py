@@ -1,6 +1,7 @@
 """Raw topics landed as tables of ``(key, value, seq, arrived)``.
 
-A topic is read from a Parquet file or directory, in batch or as a stream.
+A topic is read from a Parquet file or directory, in batch or as a stream,
+or from Kafka as a stream.
 Landing is at-least-once, so a record may be stored twice with the same
 ``seq``; such copies are identical in every column.
 """
@@ -8,6 +9,7 @@ Landing is at-least-once, so a record may be stored twice with the same
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.schemas import ENVELOPE
 
@@ -65,6 +67,42 @@ def stream_topic(spark: SparkSession, path: str,
     return reader.parquet(stream_path(path))
 
 
+# Offsets of one Kafka partition stay below 2**40, so partition and offset
+# pack into one BIGINT record id.
+KAFKA_OFFSET_BITS = 40
+
+
+def from_kafka_rows(kafka: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as topic rows ``(key, value, seq, arrived)``.
+
+    Key and value are decoded as UTF-8 text and ``arrived`` is the record's
+    timestamp.  ``seq`` packs the partition above the offset, so it is unique
+    per record; Kafka keeps every record of a key in one partition, so it
+    orders each key's records as they arrived, which is the order the
+    settings fold and the first-seen counters rely on.
+    """
+    seq = (F.shiftleft(F.col("partition").cast("long"), KAFKA_OFFSET_BITS)
+           + F.col("offset").cast("long"))
+    return kafka.select(F.col("key").cast("string").alias("key"),
+                        F.col("value").cast("string").alias("value"),
+                        seq.alias("seq"), F.col("timestamp").alias("arrived"))
+
+
+def kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
+                starting_offsets: str = "earliest") -> DataFrame:
+    """Read a Kafka topic as a stream of topic rows.
+
+    Needs Spark's Kafka connector on the classpath.  Every stream job takes
+    its raw input as a DataFrame, so this stands in for ``stream_topic``.
+    """
+    raw = (spark.readStream.format("kafka")
+           .option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", topic)
+           .option("startingOffsets", starting_offsets)
+           .load())
+    return from_kafka_rows(raw)
+
+
 def one_per_seq(df: DataFrame) -> DataFrame:
     """Keep one row per ``seq``: landing copies are identical, so any copy will do.
 
