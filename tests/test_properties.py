@@ -1,4 +1,5 @@
-"""Totals do not change when the landed input is duplicated, reordered or split differently."""
+"""Properties: results do not change when the landed input is duplicated, reordered or
+split differently, and the settings joins keep exactly one row per sighting."""
 
 from __future__ import annotations
 
@@ -9,8 +10,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from footfall.plans import counter_jobs, presence_jobs, settings_jobs
+from footfall.functions.joins import MAX_BROADCAST_ROWS_CONF
+from footfall.operators.settings import enrich_with_latest, enrich_with_setting_asof
+from footfall.plans import counter_jobs, inputs, presence_jobs, settings_jobs
 from footfall.schemas import TOPICS
+from footfall.sources.topics import one_per_seq
 from tests.compare import normalized
 
 JOBS = [
@@ -65,3 +69,18 @@ def test_result_is_unchanged(spark, odd, variant_dirs, job, variant):
     want = normalized(job(spark, odd).collect())
     got = normalized(job(spark, variant_dirs[variant]).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("max_rows", ["500000", "1"], ids=["broadcast", "shuffled"])
+def test_settings_joins_keep_one_row_per_sighting(spark, odd, max_rows):
+    sightings = one_per_seq(inputs.sightings(spark, odd).select("key", "seq", "arrived",
+                                                                "sensorName", "rssi"))
+    n = sightings.count()
+    spark.conf.set(MAX_BROADCAST_ROWS_CONF, max_rows)
+    try:
+        for joined in (enrich_with_setting_asof(sightings, inputs.history(spark, odd)),
+                       enrich_with_latest(sightings, inputs.latest(spark, odd))):
+            assert joined.count() == n
+            assert joined.select("seq").distinct().count() == n
+    finally:
+        spark.conf.unset(MAX_BROADCAST_ROWS_CONF)
