@@ -5,6 +5,12 @@ started.  Instead each micro-batch re-reads the settings log, builds the
 validity intervals and classifies the batch's sightings with the setting in
 force when each arrived, so a settings change applies from its own arrival
 on.  Position records are written in topic form, committed per batch id.
+
+Like the topic it reads, the output is at-least-once: copies of a record
+within one micro-batch give one position record, but a copy that lands in a
+later batch is classified and written again under the same seq.  Readers
+that count records remove copies by seq, and the unique-device counters
+count distinct keys, which copies cannot change.
 """
 
 from __future__ import annotations
