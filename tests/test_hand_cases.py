@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from footfall.functions.zones import classify, zone_code
 from footfall.operators.counters import count_history, distinct_key_count, first_seen
