@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import exact_copies, merge_pieces, token_counts
+from footfall.llm import exact_copies, language, merge_pieces, mixing, repetition, token_counts
 
 MAX_TOKENS = 1024
 
@@ -44,3 +44,27 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones.
+
+    The other third, chosen by a checksum of the id, is held out to measure accuracy.
+    """
+    docs = documents(spark, tables_dir)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    dictionaries = language.learn_dictionaries(docs.where(~held_out))
+    found = language.identify_languages(docs, dictionaries)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("best").alias("lang_pred"),
+                        F.col("margin").alias("score"), "lang_id")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, symbol and repetition figures of every document, and whether it passes the quality rules."""
+    return repetition.quality_report(documents(spark, tables_dir))
+
+
+def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that a mix of all sources, weighted 5, 2, 1 in turn, takes from every document."""
+    plan = mixing.mixture(documents(spark, tables_dir))
+    return plan.select("doc_id", "size", "source_size", "target", mixing.words_taken().alias("taken"))

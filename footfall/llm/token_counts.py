@@ -56,25 +56,19 @@ class PreTokenLengths(dict):
 
 
 def frequent_lengths(docs: DataFrame, tokenizer_json: str, size: int, sample_docs: int) -> dict[str, int]:
-    """Tokens of the ``size`` most frequent pre-tokens of up to ``sample_docs`` documents.
+    """Tokens of the ``size`` most frequent pre-tokens of the first ``sample_docs`` documents.
 
     The table only saves work: whatever the sample holds, counts stay exact.
     """
-    def most_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for batch in pieces(batches):
-            for text in batch["text"].to_pylist():
-                seen.update(PRE_TOKENS.findall(text or ""))
-        yield pa.RecordBatch.from_pydict({"pre_token": [t for t, _ in seen.most_common(size)]})
-
-    sample = docs.select("text").limit(sample_docs).coalesce(1)
+    seen: Counter[str] = Counter()
+    for row in docs.select("text").take(sample_docs):
+        seen.update(PRE_TOKENS.findall(row.text or ""))
     lengths = PreTokenLengths(tokenizer_json, {}, size)
-    return {row.pre_token: lengths.encoded(row.pre_token)
-            for row in sample.mapInArrow(most_common, "pre_token string").collect()}
+    return {pre_token: lengths.encoded(pre_token) for pre_token, _ in seen.most_common(size)}
 
 
 def token_counts(docs: DataFrame, tokenizer_json: str, table_size: int = 50_000,
-                 sample_docs: int = 2_000) -> DataFrame:
+                 sample_docs: int = 500) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every document.
 
     ``tokenizer_json`` is the content of a byte-level BPE tokenizer file.
