@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import exact_copies, language, merge_pieces, mixing, repetition, token_counts
+from footfall.llm import exact_copies, language, merge_pieces, mixing, near_copies, repetition, token_counts
 
 MAX_TOKENS = 1024
 
@@ -26,6 +26,11 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_copies.near_copies(documents(spark, tables_dir))
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and which exceed a context of 1,024 tokens."""
     counts = token_counts.token_counts(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json").decode())
