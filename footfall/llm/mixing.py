@@ -76,7 +76,7 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def blocks_taken(draws: DataFrame, seed: int) -> DataFrame:
+def blocks_taken(draws: DataFrame, tasks: int, seed: int) -> DataFrame:
     """How often each block is taken: ``source_no, block, times``.
 
     ``draws`` has a row per shard and source: its ``first`` slot in the source's
@@ -92,7 +92,7 @@ def blocks_taken(draws: DataFrame, seed: int) -> DataFrame:
                     yield pa.RecordBatch.from_pydict(
                         {"source_no": pa.array([row["source_no"]] * len(block), pa.int32()), "block": block})
 
-    slots = draws.repartition("shard", "source_no").mapInArrow(look_up, "source_no int, block long")
+    slots = draws.repartition(tasks, "shard", "source_no").mapInArrow(look_up, "source_no int, block long")
     return slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
 
 
@@ -129,10 +129,10 @@ def mixture(docs: DataFrame, weigh: Callable[[list], dict] = cycled_weights, max
         draws += [(shard, int(s), int(first[s]), int(drawn[s]), int(blocks[s])) for s in np.flatnonzero(drawn)]
         first += drawn
     taken = blocks_taken(spark.createDataFrame(
-        draws, "shard int, source_no int, first long, slots long, blocks long"), seed)
+        draws, "shard int, source_no int, first long, slots long, blocks long"), 1 + int(wanted.sum()) // 200_000, seed)
 
     sources = spark.createDataFrame(
-        [(i, row.source, row.size, float(targets[i]), 1 + row.docs // 20_000) for i, row in enumerate(totals)],
+        [(i, row.source, row.size, float(targets[i]), 1 + row.docs // 2_000) for i, row in enumerate(totals)],
         "source_no int, source string, source_size long, target double, groups long")
     # A document's place in its source's stream: offset of its group of documents, then offset within it.
     placed = (sized.join(F.broadcast(sources), sized["source"].eqNullSafe(sources["source"]))
@@ -152,7 +152,8 @@ def mixture(docs: DataFrame, weigh: Callable[[list], dict] = cycled_weights, max
     end = F.least((F.col("block") + 1) * block_words, F.col("start") + F.col("size"))
     part = F.struct((begin - F.col("start")).alias("first"), (end - begin).alias("words"),
                     F.coalesce("times", F.lit(0)).cast("long").alias("times"))
-    return (cut.join(taken, ["source_no", "block"], "left")
+    # The table of blocks grows with the input, so it is never broadcast.
+    return (cut.join(taken.hint("merge"), ["source_no", "block"], "left")
             .groupBy("doc_id", "row", "size", "source_size", "target", "source_no", "part")
             .agg(F.sort_array(F.collect_list(F.when(F.col("block").isNotNull(), part))).alias("parts"))
             .select("doc_id", "size", "source_size", "target", "parts"))
