@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import checkpoint_root
+from footfall.session import checkpoint_root, run_folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -16,6 +16,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """The rows, written to a table of their own in the shared checkpoint folder: compressed, read by column."""
+    folder = run_folder(rows.sparkSession, job)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def smallest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("least"))
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.components import checkpointed, connected
+from footfall.llm.components import checkpointed, connected, stored
 from footfall.llm.textarrays import mixed, pieces, shingle_hashes, word_hashes, words_of
 
 BANDS, ROWS = 32, 4       # two documents of similarity 0.75 miss every band once in 190,000 pairs
@@ -168,21 +168,23 @@ def near_copies(docs: DataFrame, similar: int = 75, block_size: int = 1024) -> D
     members = families.join(sizes, "component").select(
         F.col("component").alias("family"), F.col("node").alias("member"), F.ceil(F.col("size") / block_size).alias("blocks"))
     texts = docs.select(F.col("doc_id").alias("member"), "text")
-    members = checkpointed(members.withColumn("home", F.pmod(F.xxhash64("member"), F.col("blocks"))))
+    # Texts of candidates are looked up once and stored; a split family reads them again.
+    members = stored(members.withColumn("home", F.pmod(F.xxhash64("member"), F.col("blocks"))).join(texts, "member"),
+                     "near_copies")
     # The pivots of a split family have the smallest hashes in it; each visits all other blocks.
     split = members.where("blocks > 1")
     order = F.struct(F.xxhash64("member", F.lit("pivot")), "member")
     chosen = (split.groupBy("family", F.pmod(F.xxhash64("member", F.lit("group")), F.lit(PIVOTS)).alias("group"))
               .agg(F.min(order)["member"].alias("member")).select("member", F.lit(True).alias("pivot")))
     at_home = members.select("family", F.col("home").alias("block"), "member", F.col("member").alias("label"),
-                             F.lit(False).alias("visits"))
+                             F.lit(False).alias("visits"), "text")
 
     def visiting(guests: DataFrame) -> DataFrame:
         return (guests.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .where("block <> home").select("family", "block", "member", "label", F.lit(True).alias("visits")))
+                .where("block <> home").select("family", "block", "member", "label", F.lit(True).alias("visits"), "text"))
 
     pivots = visiting(split.join(chosen, "member").withColumn("label", F.col("member")))
-    labels = checkpointed(verify(at_home.union(pivots).join(texts, "member"), similar))
+    labels = checkpointed(verify(at_home.union(pivots), similar))
     if not split.isEmpty():
         labels = connected(labels.select(F.col("member").alias("a"), F.col("label").alias("b")))
         labels = checkpointed(labels.select(F.col("node").alias("member"), F.col("component").alias("label")))
@@ -190,8 +192,8 @@ def near_copies(docs: DataFrame, similar: int = 75, block_size: int = 1024) -> D
         counts = state.groupBy("family", "label").agg(F.count(F.lit(1)).alias("n"))
         main = counts.groupBy("family").agg(F.max(F.struct("n", "label"))["label"].alias("main"))
         apart = state.join(main, "family").where("label <> main")
-        home = state.select("family", F.col("home").alias("block"), "member", "label", F.lit(False).alias("visits"))
-        more = verify(home.union(visiting(apart)).join(texts, "member"), similar)
+        home = state.select("family", F.col("home").alias("block"), "member", "label", F.lit(False).alias("visits"), "text")
+        more = verify(home.union(visiting(apart)), similar)
         labels = connected(labels.union(more).select(F.col("member").alias("a"), F.col("label").alias("b")))
         labels = labels.select(F.col("node").alias("member"), F.col("component").alias("label"))
     found = labels.select(F.col("member").alias("first"), F.col("label"))
