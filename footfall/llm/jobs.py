@@ -13,7 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import exact_copies, language, merge_pieces, mixing, near_copies, repetition, token_counts
+from footfall.session import run_folder
+from footfall.llm import exact_copies, language, merge_pieces, mixing, near_copies, repetition, token_counts, warc
 
 MAX_TOKENS = 1024
 
@@ -73,3 +74,10 @@ def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that a mix of all sources, weighted 5, 2, 1 in turn, takes from every document."""
     plan = mixing.mixture(documents(spark, tables_dir))
     return plan.select("doc_id", "size", "source_size", "target", mixing.words_taken().alias("taken"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read these back, and report every page's payload and kind of record."""
+    folder = run_folder(spark, "page_archives")
+    warc.write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
+    return warc.page_report(warc.read_pages(spark, folder))
