@@ -45,18 +45,21 @@ def connected(links: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state, before = fingerprint(links), None
     while state != before:
+        # A task for every 500,000 links: late rounds have few, and each task leaves files behind.
+        tasks = 1 + state[0] // 500_000
+        links = links.coalesce(tasks)
         # Large star: link every larger neighbour of a node, and the node, to the smallest of them all.
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = smallest_neighbours(both).withColumn("least", F.least("least", "a"))
         large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .union(least.where("a <> least")))
         # Small star: link every smaller neighbour of a node to the smallest one.
-        large = large.distinct()
+        large = large.coalesce(tasks).distinct().coalesce(tasks)
         least = smallest_neighbours(large)
         small = (large.join(least, "a").where("b <> least")
                  .select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .union(least.select("a", F.col("least").alias("b"))))
-        links = checkpointed(small.where("a <> b").distinct())
+        links = checkpointed(small.where("a <> b").coalesce(tasks).distinct().coalesce(tasks))
         state, before = fingerprint(links), state
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
