@@ -13,8 +13,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm import (
+    domain_scores, exact_copies, language, merge_pieces, mixing, near_copies, repeated_passages, repetition, token_counts, warc,
+)
 from footfall.session import run_folder
-from footfall.llm import exact_copies, language, merge_pieces, mixing, near_copies, repetition, token_counts, warc
 
 MAX_TOKENS = 1024
 
@@ -81,3 +83,15 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "page_archives")
     warc.write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
     return warc.page_report(warc.read_pages(spark, folder))
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the 200-byte strings that also occur elsewhere."""
+    return repeated_passages.without_repeats(documents(spark, tables_dir))
+
+
+def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document reads like those labelled as good, against the corpus as a whole."""
+    docs = documents(spark, tables_dir)
+    good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select("doc_id")
+    return domain_scores.domain_scores(docs, docs.join(good, "doc_id", "left_semi"))
