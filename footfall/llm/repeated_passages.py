@@ -45,9 +45,14 @@ class StringHashes:
         return mixed((self._sums[ends] - self._sums[starts]) * self._back[starts])
 
 
+def window_of(length: int) -> int:
+    """Positions among which a string's anchor is chosen; a wider window means fewer anchors."""
+    return length * 4 // 5
+
+
 def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """First and last position of each run of strings with the same anchor, and the anchor."""
-    window, gram = length * 5 // 8, max(1, length // 8)
+    window, gram = window_of(length), max(1, length // 8)
     ends = np.repeat(bounds[1:], np.diff(bounds))
     starts = np.flatnonzero(np.arange(len(data)) + length <= ends)
     if not len(starts):
@@ -71,7 +76,7 @@ def anchors(docs: DataFrame, length: int) -> DataFrame:
             data, bounds = text_bytes(batch["text"])
             first, last, anchor = anchored_runs(data, bounds, length)
             text = np.searchsorted(bounds, first, side="right") - 1
-            core = StringHashes(data, 0).of(anchor, anchor + length - length * 5 // 8 + 1)
+            core = StringHashes(data, 0).of(anchor, anchor + length - window_of(length) + 1)
             shape = mixed(((anchor - first) * length + last - first).astype(_U64))
             context = mixed(StringHashes(data, 1).of(first, last + length) + shape)
             yield pa.RecordBatch.from_arrays(
@@ -113,10 +118,12 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     overlaps the first; all occurrences go.  Null counts as empty.  Other columns
     are ignored; an empty input gives an empty result.
     """
-    found = stored(anchors(docs, length), "repeated_passages/anchors")
+    # Finding the anchors a second time costs less than storing or moving those that turn out unique.
+    found = anchors(docs, length)
+    repeated = found.groupBy("core").agg(F.count(F.lit(1)).alias("all")).where("all > 1")
+    found = stored(found.join(repeated, "core", "left_semi"), "repeated_passages/anchors")
     contexts = found.groupBy("core", "context").agg(F.count(F.lit(1)).alias("same"), F.min(F.struct("doc_id", "first")).alias("one"))
-    cores = contexts.groupBy("core").agg(F.sum("same").alias("all"), F.count(F.lit(1)).alias("contexts")).where("all > 1")
-    ranked = contexts.join(cores, "core").select("core", "context", "same", "contexts", "one")
+    ranked = contexts.join(contexts.groupBy("core").agg(F.count(F.lit(1)).alias("contexts")), "core")
     # One run per context is enough to tell whether other contexts share its strings.
     run = F.struct("first", "last", (F.col("same") > 1).alias("repeated"),
                    ((F.col("contexts") > 1) & (F.col("one") == F.struct("doc_id", "first"))).alias("open"))
