@@ -94,4 +94,5 @@ def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much every document reads like those labelled as good, against the corpus as a whole."""
     docs = documents(spark, tables_dir)
     good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select("doc_id")
-    return domain_scores.domain_scores(docs, docs.join(good, "doc_id", "left_semi"))
+    # Labels grow with the documents, so they are never broadcast.
+    return domain_scores.domain_scores(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"))
