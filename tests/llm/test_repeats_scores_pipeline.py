@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from footfall.llm.domain_scores import domain_scores
+from footfall.llm.near_copies import near_copies
 from footfall.llm.repeated_passages import without_repeats
 
 
@@ -57,6 +58,8 @@ def test_repeated_passages_of_stored_documents(spark, odd):
 
 def test_scores_tell_held_out_texts_of_the_target_kind(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("text is not null")
+    # Without copies: a held-out text must not be known from its copy.
+    docs = docs.join(near_copies(docs, similar=10).where("kept").select("doc_id"), "doc_id", "left_semi").cache()
     target = docs.where("lang = 'de' and doc_id % 2 = 0")
     rows = domain_scores(docs, target).join(docs, "doc_id").where("doc_id % 2 = 1 and n_words > 30").select("score", "lang").collect()
     german = [r.score for r in rows if r.lang == "de"]
