@@ -1,12 +1,42 @@
-"""Checks on raw JSON payload text."""
+"""Strict checks on raw JSON payload text."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
+
+def whole_object(value: Column, schema: T.DataType) -> Column:
+    """The text parsed with ``schema`` if it is one JSON object and nothing else, or null.
+
+    Spark's parser stops after the first value.  In brackets the text is an array,
+    which has exactly one element and ends with a brace only if nothing follows.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), STRICT)
+    ended = value.rlike(r"\}\s*$")
+    return F.transform(F.array(parsed), lambda p: F.when(ended & (F.size(p) == 1), p[0]))[0]
 
 
 def is_json_object(value) -> Column:
-    """True when the text parses as a JSON object (an empty object included)."""
+    """True when the whole text is one JSON object (an empty object included)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.json_object_keys(v).isNotNull()
+    return whole_object(v, T.MapType(T.StringType(), T.StringType())).isNotNull()
+
+
+def sent_as_strings(value: Column, paths: list[str]) -> Column:
+    """False when one of the fields was sent as a number, boolean, object or array.
+
+    Spark's parser reads these as text too.  A search for such a field in the raw
+    text clears almost every record; only the others are parsed with their types.
+    """
+    names = "|".join(path.rsplit(".", 1)[1] for path in paths)
+    suspect = value.rlike(rf'"({names})"\s*:\s*[^"\sn]')
+    typed = F.try_parse_json(value)
+    kinds = [F.schema_of_variant(F.variant_get(typed, path, "variant")) for path in paths]
+    strings = reduce(lambda a, b: a & b, [F.coalesce(k, F.lit("VOID")).isin("STRING", "VOID") for k in kinds])
+    return F.when(suspect, strings).otherwise(F.lit(True))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.functions.jsonchecks import is_json_object
+from footfall.functions.jsonchecks import is_json_object, sent_as_strings
 from footfall.functions.timebuckets import epoch_day
 from footfall.functions.zones import zone_code
 from footfall.operators.quality import (
@@ -84,7 +84,8 @@ def position_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each position record's zone name checked and its numeric code attached."""
     raw = read_topic(spark, tables_dir, POSITIONS).where(is_json_object(F.col("value")))
     schema = T.StructType([T.StructField("position", T.StringType())])
-    p = parse_once(raw, schema, "_p").select("seq", "key", F.col("_p.position").alias("position"))
+    p = parse_once(raw, schema, "_p").select(
+        "seq", "key", F.when(sent_as_strings(F.col("value"), ["$.position"]), F.col("_p.position")).alias("position"))
     code = zone_code("position")
     return one_per_seq(p).select("seq", "key", "position", code.alias("code"),
                                  code.isNotNull().alias("known"))

@@ -3,9 +3,10 @@
 Each decoder parses the JSON payload once with an explicit schema and keeps a
 record only when its key is present and every required field is present,
 non-null and of its type.  ``from_json`` gives null for an absent field, a
-JSON null, a value of the wrong type and an integer outside 32 bits alike, so
-one null check per required field covers them all.  Rejected records get one
-reason, the first that applies:
+JSON null, a number of the wrong type and an integer outside 32 bits alike, so
+one null check per required field covers them all.  It reads any value as text,
+so the types of required strings are checked on the payload itself.  Rejected
+records get one reason, the first that applies:
 
 ``null_key``, ``null_value`` (never for the settings log, where a null value
 deletes the key), ``malformed`` (not a JSON object), ``missing_field`` and,
@@ -22,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.jsonchecks import is_json_object
+from footfall.functions.jsonchecks import is_json_object, sent_as_strings, whole_object
 from footfall.schemas import (
     COUNTRY_LOCATION, DEFAULT_SETTING, DETECTION_WIRE, EDGE_FIELDS, POSITION_RECORD_WIRE,
     SETTING_STRING_FIELDS, SIGNUP_WIRE, ZONE_CODES,
@@ -43,8 +44,16 @@ def parse_once(raw: DataFrame, schema, name: str) -> DataFrame:
     producing the struct from a one-element generator stops filters on its
     fields from being pushed beneath the parse.
     """
-    parsed = F.from_json("value", schema, {"mode": "PERMISSIVE"})
-    return raw.select("*", F.explode(F.array(parsed)).alias(name))
+    return raw.select("*", F.explode(F.array(whole_object(F.col("value"), schema))).alias(name))
+
+
+DETECTION_STRINGS = ["apMac", "groupName", "hotSpot", "sensorName", "spotId", "device.clientMac", "device.seenTime",
+                     "countryLocation.countryId", "countryLocation.stateId", "countryLocation.cityId"]
+
+
+def detection_strings_ok(prefix: str, *more: str) -> Column:
+    """True when the required strings of a detection under ``prefix`` were sent as strings."""
+    return sent_as_strings(F.col("value"), [prefix + name for name in DETECTION_STRINGS] + list(more))
 
 
 def detection_complete(d: Column) -> Column:
@@ -140,14 +149,14 @@ def decode_sightings(raw: DataFrame) -> DataFrame:
     """
     p = _parsed_sightings(raw)
     d = F.col("_d")
-    return (p.where(F.col("key").isNotNull() & detection_complete(d))
+    return (p.where(F.col("key").isNotNull() & detection_complete(d) & detection_strings_ok("$."))
             .select("key", "seq", "arrived", *_detection_columns(d)))
 
 
 def reject_sightings(raw: DataFrame) -> DataFrame:
     """Raw sighting rows that fail decoding, with a ``reason`` column."""
     p = _parsed_sightings(raw)
-    reason = _reason(F.col("key"), F.col("value"), detection_complete(F.col("_d")))
+    reason = _reason(F.col("key"), F.col("value"), detection_complete(F.col("_d")) & detection_strings_ok("$."))
     return p.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_d")
 
 
@@ -162,8 +171,8 @@ def _parsed_positions(raw: DataFrame) -> DataFrame:
 
 
 def _position_fields_ok(r: Column) -> Column:
-    return detection_complete(r["deviceDetectedEvent"]) & F.coalesce(
-        r["position"].isNotNull(), F.lit(False))
+    return (detection_complete(r["deviceDetectedEvent"]) & F.coalesce(r["position"].isNotNull(), F.lit(False))
+            & detection_strings_ok("$.deviceDetectedEvent.", "$.position"))
 
 
 def decode_positions(raw: DataFrame) -> DataFrame:
@@ -195,7 +204,7 @@ def _parsed_signups(raw: DataFrame) -> DataFrame:
 
 
 def _signup_ok(u: Column) -> Column:
-    return F.coalesce(u["username"].isNotNull(), F.lit(False))
+    return F.coalesce(u["username"].isNotNull(), F.lit(False)) & sent_as_strings(F.col("value"), ["$.username"])
 
 
 def decode_signups(raw: DataFrame) -> DataFrame:
@@ -226,7 +235,7 @@ def _parsed_settings(raw: DataFrame) -> DataFrame:
 
 
 def _setting_fields_ok(v: Column) -> Column:
-    checks = [_variant_type(v, "id") == F.lit("STRING")]
+    checks = [is_json_object("value"), _variant_type(v, "id") == F.lit("STRING")]
     for edge in EDGE_FIELDS:
         t = _variant_type(v, edge)
         checks.append(t.isNull() | (t == F.lit("VOID")) | (

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.functions.zones import classify, zone_code
 from footfall.operators.counters import count_history, distinct_key_count, first_seen
@@ -208,3 +209,26 @@ def test_signup_decoding_keeps_text_exact(spark):
     reasons = {r.seq: r.reason for r in reject_signups(raw).collect()}
     assert reasons == {3: "missing_field", 4: "missing_field", 5: "null_value"}
     assert distinct_key_count(decode_signups(raw)).first().devices == 2
+
+
+@pytest.mark.parametrize("payload, reason", [
+    ('{"username": "ana"}', None), (' {"username": "12"} ', None), ('{"username": "ana", "n": {"username": 1}}', None),
+    ('{"username": 123}', "missing_field"), ('{"username": true}', "missing_field"),
+    ('{"username": {"a": 1}}', "missing_field"), ('{"username": ["a"]}', "missing_field"),
+    ("{'username': 'ana'}", "malformed"), ('{"username": "ana"} x', "malformed"),
+    ('{"username": "ana"}{}', "malformed"), ('{"username": "ana"},{}', "malformed"), ('{"username": "ana"}]', "malformed"),
+])
+def test_signups_are_read_strictly(spark, payload, reason):
+    raw = spark.createDataFrame([("k", payload, 1)], "key string, value string, seq long").withColumn("arrived", F.current_timestamp())
+    assert [r.reason for r in reject_signups(raw).collect()] == ([reason] if reason else [])
+    assert decode_signups(raw).count() == (reason is None)
+
+
+def test_settings_that_arrive_out_of_order_never_overlap(spark):
+    rows = [("s", i, f"2024-03-0{day} 00:00:00", False) for i, day in enumerate([2, 5, 3, 6])]
+    log = spark.createDataFrame(rows, "key string, seq long, arrived string, deleted boolean").withColumn(
+        "arrived", F.to_timestamp("arrived"))
+    for name in ("id", "spot", "sensorId", "location", "inEdge", "limitEdge", "outEdge"):
+        log = log.withColumn(name, F.lit(None).cast("string"))
+    spans = [(r.valid_from, r.valid_to) for r in settings_history(log).orderBy("seq").collect()]
+    assert all(end == start for (_, end), (start, _) in zip(spans, spans[1:])) and spans[-1][1] is None
