@@ -49,11 +49,15 @@ def settings_history(decoded_settings: DataFrame) -> DataFrame:
     A version is in force from its ``arrived`` (``valid_from``) until the
     ``arrived`` of the next valid record of the same key in seq order, update
     or deletion (``valid_to``), or for good when none follows.  Two records of
-    one key sharing an arrival time leave the earlier one an empty interval.
+    one key sharing an arrival time leave the earlier one an empty interval.  A
+    record that arrived before one with a smaller seq takes that one's arrival,
+    so the intervals of a key never overlap.
     """
     w = Window.partitionBy("key").orderBy("seq")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (decoded_settings
             .dropDuplicates(["key", "seq"])
+            .withColumn("arrived", F.max("arrived").over(so_far))
             .withColumn("valid_to", F.lead("arrived").over(w))
             .where(~F.col("deleted"))
             .select("key", "seq", F.col("arrived").alias("valid_from"), "valid_to",

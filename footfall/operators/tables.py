@@ -73,7 +73,8 @@ def current_version(spark: SparkSession, root: str) -> int:
 
 def commit(spark: SparkSession, root: str, version: int, df: DataFrame) -> bool:
     """Write ``df`` as ``version`` unless that version is already committed."""
-    if version in _committed(spark, root):
+    fs, hpath, jvm = _fs(spark, f"{root.rstrip('/')}/v{version:0{VERSION_WIDTH}d}-*/_SUCCESS")
+    if fs.globStatus(hpath):
         return False
     df.write.mode("errorifexists").parquet(new_attempt_path(root, version))
     return True
@@ -101,14 +102,8 @@ def upsert_latest(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def read_all_committed(spark: SparkSession, root: str, schema) -> DataFrame:
     """Every committed version of an append-style table, with its ``version`` number."""
-    versions = _committed(spark, root)
-    frames = [spark.read.schema(schema).parquet(path).withColumn("version", F.lit(v))
-              for v, path in sorted(versions.items())]
-    if not frames:
-        from pyspark.sql import types as T
-        return spark.createDataFrame([], T.StructType(list(schema.fields) + [
-            T.StructField("version", T.IntegerType())]))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    paths = _committed(spark, root).values()
+    if not paths:
+        return spark.createDataFrame([], schema).withColumn("version", F.lit(None).cast("int"))
+    number = F.regexp_extract("_metadata.file_path", r"/v(\d+)-", 1)
+    return spark.read.schema(schema).parquet(*paths).withColumn("version", number.cast("int"))

@@ -61,12 +61,12 @@ def device_visit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_visit_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: visits, visitors, mean and longest dwell in seconds."""
-    return daily_dwell(visits(positions_of(spark, tables_dir)))
+    return daily_dwell(visits(positions_of(spark, tables_dir, distinct_seq=False)))
 
 
 def zone_dwell_per_spot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per venue spot, UTC day and closest zone: visits to the spot, visitors and dwell time."""
-    return dwell_per_spot(visits(positions_of(spark, tables_dir), by=("spotId", "key")))
+    return dwell_per_spot(visits(positions_of(spark, tables_dir, distinct_seq=False), by=("spotId", "key")))
 
 
 def unique_devices_per_spot(spark: SparkSession, tables_dir: str) -> DataFrame:
