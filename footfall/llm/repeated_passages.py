@@ -8,8 +8,11 @@ those that follow.  Equal strings have equal anchors, so copies always meet.
    Those with a unique rank are done: nothing in their run repeats.
 2. The others are ranked again by rank and whole context.  Where that repeats,
    all strings of the run do.
-3. Where it does not, at the edges of repeated passages, the run's positions are
-   ranked one by one at the full length.
+3. Where it does not, at the edges of repeated passages, the run is cut into parts
+   of a few positions.  A part is ranked by the bytes that its strings share, which
+   is nearly all of them.
+4. Strings of parts whose rank repeats differ in a few bytes at most.  Those bytes
+   travel with the part and tell its strings apart, without another look at the text.
 
 Ranks are hashes of 128 bits for steps 2 and 3, so equal ranks mean equal bytes.
 """
@@ -70,7 +73,7 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
 
 
 def anchors(docs: DataFrame, length: int) -> DataFrame:
-    """A row per anchor: its run ``first`` to ``last`` in the text, and ranks ``core`` and ``context``."""
+    """A row per ``anchor``: its run ``first`` to ``last`` in the text, and ranks ``core`` and ``context``."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             data, bounds = text_bytes(batch["text"])
@@ -81,31 +84,81 @@ def anchors(docs: DataFrame, length: int) -> DataFrame:
             context = mixed(StringHashes(data, 1).of(first, last + length) + shape)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(text)), pa.array(first - bounds[text], pa.int32()),
-                 pa.array(last - bounds[text], pa.int32()), pa.array(core.view(np.int64)), pa.array(context.view(np.int64))],
-                ["doc_id", "first", "last", "core", "context"])
+                 pa.array(last - bounds[text], pa.int32()),
+                 pa.array(anchor - bounds[text], pa.int32()), pa.array(core.view(np.int64)), pa.array(context.view(np.int64))],
+                ["doc_id", "first", "last", "anchor", "core", "context"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, first int, last int, core long, context long")
+        find, "doc_id long, first int, last int, anchor int, core long, context long")
 
 
-def open_positions(candidates: DataFrame, length: int) -> DataFrame:
-    """The ranks, at full length, of all positions in runs that are still to be told apart."""
+def part_of(length: int) -> int:
+    """Positions in a part of a run."""
+    return max(1, length // 12)
+
+
+def open_parts(candidates: DataFrame, length: int) -> DataFrame:
+    """The parts of all runs that are still to be told apart.
+
+    A part's strings start ``low`` to ``high`` bytes before ``head``.  They share the bytes ranked
+    by ``a`` and ``b``; ``edge`` holds the bytes before and after these.
+    """
+    part = part_of(length)
+    core = length - part + 1
+    around = np.concatenate([np.arange(1 - part, 0), np.arange(core, length)])
+
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             data, bounds = text_bytes(batch["text"])
-            runs = [(i, run["first"], run["last"]) for i, found in enumerate(batch["runs"].to_pylist())
+            runs = [(i, run["first"], run["last"], run["anchor"]) for i, found in enumerate(batch["runs"].to_pylist())
                     for run in found if run["open"]]
             if not runs:
                 continue
-            text, first, last = np.array(runs).T
-            text = np.repeat(text, last - first + 1)
-            at = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)])
-            start = at + bounds[text]
-            a, b = (StringHashes(data, lane).of(start, start + length).view(np.int64) for lane in (0, 1))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(text)), pa.array(at, pa.int32()), pa.array(a), pa.array(b)],
-                                             ["doc_id", "at", "a", "b"])
-
-    return candidates.mapInArrow(rank, "doc_id long, at int, a long, b long")
+            text, first, last, anchor = np.array(runs).T
+            nearest = (anchor - last) // part
+            count = (anchor - first) // part - nearest + 1
+            turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            text, first, last, anchor = (np.repeat(x, count) for x in (text, first, last, anchor))
+            head = anchor - (np.repeat(nearest, count) + turn) * part
+            low, high = np.maximum(head - last, 0), np.minimum(head - first, part - 1)
+            at = head[:, None] + around
+            # Bytes that no string of the run covers count as zero.
+            inside = (at >= first[:, None]) & (at < last[:, None] + length)
+            edge = np.where(inside, data[np.where(inside, at + bounds[text][:, None], 0)], 0).astype(np.uint8)
+            start = head + bounds[text]
+            a, b = (StringHashes(data, lane).of(start, start + core).view(np.int64) for lane in (0, 1))
+            ends = np.arange(len(head) + 1, dtype=np.int32) * len(around)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(text)), pa.array(head, pa.int32()), pa.array(low, pa.int32()),
+                 pa.array(high, pa.int32()), pa.array(a), pa.array(b),
+                 pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(ends), pa.py_buffer(edge.tobytes())])],
+                ["doc_id", "head", "low", "high", "a", "b", "edge"])
+
+    return candidates.select("doc_id", "text", "runs").mapInArrow(
+        rank, "doc_id long, head int, low int, high int, a long, b long, edge binary")
+
+
+def sharing(rows: DataFrame, *rank: str) -> DataFrame:
+    """The rows whose rank occurs more than once."""
+    repeated = rows.groupBy(*rank).agg(F.count(F.lit(1)).alias("all")).where("all > 1")
+    return rows.join(repeated, list(rank), "left_semi")
+
+
+def repeated_in_parts(parts: DataFrame, length: int) -> DataFrame:
+    """``doc_id``, ``first`` and ``last`` of the strings in these parts that occur more than once."""
+    part = part_of(length)
+    alike = ["a", "b", "low", "high", "edge"]
+    contexts = parts.groupBy(*alike).agg(F.count(F.lit(1)).alias("same"), F.min(F.struct("doc_id", "head")).alias("one"))
+    whole = parts.join(contexts.where("same > 1"), alike, "left_semi").select(
+        "doc_id", (F.col("head") - F.col("high")).alias("first"), (F.col("head") - F.col("low")).alias("last"))
+    strings = contexts.withColumn("back", F.explode(F.sequence("low", "high"))).select(
+        "a", "b", "back", F.substring("edge", part - F.col("back"), F.lit(part - 1)).alias("rest"), "same", "one")
+    string = ["a", "b", "back", "rest"]
+    again = strings.groupBy(*string).agg(F.sum("same").alias("all")).where("all > 1")
+    start = F.col("one.head") - F.col("back")
+    single = strings.where("same = 1").join(again, string, "left_semi").select(
+        "one.doc_id", start.alias("first"), start.alias("last"))
+    return whole.union(single)
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -119,35 +172,28 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     are ignored; an empty input gives an empty result.
     """
     # Finding the anchors a second time costs less than storing or moving those that turn out unique.
-    found = anchors(docs, length)
-    repeated = found.groupBy("core").agg(F.count(F.lit(1)).alias("all")).where("all > 1")
-    found = stored(found.join(repeated, "core", "left_semi"), "repeated_passages/anchors")
+    found = stored(sharing(anchors(docs, length), "core"), "repeated_passages/anchors")
     contexts = found.groupBy("core", "context").agg(F.count(F.lit(1)).alias("same"), F.min(F.struct("doc_id", "first")).alias("one"))
     ranked = contexts.join(contexts.groupBy("core").agg(F.count(F.lit(1)).alias("contexts")), "core")
     # One run per context is enough to tell whether other contexts share its strings.
-    run = F.struct("first", "last", (F.col("same") > 1).alias("repeated"),
+    run = F.struct("first", "last", "anchor", (F.col("same") > 1).alias("repeated"),
                    ((F.col("contexts") > 1) & (F.col("one") == F.struct("doc_id", "first"))).alias("open"))
     runs = (found.join(ranked, ["core", "context"]).where("same > 1 or contexts > 1")
             .groupBy("doc_id").agg(F.collect_list(run).alias("runs")))
     candidates = stored(docs.select("doc_id", "text").join(runs, "doc_id"), "repeated_passages/candidates")
 
-    positions = open_positions(candidates, length)
-    again = positions.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    single = positions.join(again, ["a", "b"], "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+    parts = stored(sharing(open_parts(candidates, length), "a", "b"), "repeated_passages/parts")
+    more = repeated_in_parts(parts, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("more"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             rows = []
-            for text, runs_, at in zip(batch["text"].to_pylist(), batch["runs"].to_pylist(), batch["at"].to_pylist()):
+            for text, found, more in zip(batch["text"].to_pylist(), batch["runs"].to_pylist(), batch["more"].to_pylist()):
                 data = np.frombuffer(text.encode(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
-                for r in runs_:
-                    if r["repeated"]:
-                        change[r["first"]] += 1
-                        change[r["last"] + length] -= 1
-                at = np.array(at or [], np.int64)
-                np.add.at(change, at, 1)
-                np.add.at(change, at + length, -1)
+                for run in [run for run in found if run["repeated"]] + (more or []):
+                    change[run["first"]] += 1
+                    change[run["last"] + length] -= 1
                 gone = np.cumsum(change[:-1]) > 0
                 spans = np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)
                 rows.append((int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
@@ -155,7 +201,7 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
                                               pa.array(digests)], ["doc_id", "n_removed", "n_spans", "digest"])
 
-    changed = candidates.join(single, "doc_id", "left").mapInArrow(
+    changed = candidates.join(more, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_removed long, n_spans long, digest string")
     text = F.coalesce("text", F.lit(""))
     whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
