@@ -28,6 +28,31 @@ def positions_of(spark: SparkSession, tables_dir: str, distinct_seq: bool = True
                               inputs.history(spark, tables_dir), distinct_seq=distinct_seq)
 
 
+def typed_rows(decoded: DataFrame, *more: str) -> DataFrame:
+    """Decoded records as a flat table, one row per seq: the columns that reports use, and ``more``."""
+    place = [F.col(f"countryLocation.{name}").alias(name) for name in ("countryId", "stateId", "cityId", "zipCode")]
+    return one_per_seq(decoded.select("key", "seq", "arrived", "sensorName", "spotId", "rssi", "seenEpoch", "clientMac",
+                                      "manufacturer", *place, "generation", *more))
+
+
+def decode_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid sighting as a typed row, so that reports need not parse its JSON again."""
+    return typed_rows(inputs.sightings(spark, tables_dir))
+
+
+def decode_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid position record as a typed row with its zone."""
+    return typed_rows(inputs.positions(spark, tables_dir), "position")
+
+
+def presence_positions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The positions table: in-range sightings with the zone under the setting in force at arrival.
+
+    ``matched`` is false where no setting was in force and the defaults applied.
+    """
+    return typed_rows(positions_of(spark, tables_dir, distinct_seq=False), "matched", "position")
+
+
 def presence_unique_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many distinct devices came within range of any sensor, over all history.
 

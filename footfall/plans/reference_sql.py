@@ -205,6 +205,10 @@ visits AS (
   FROM visit_ids GROUP BY key, visit)
 """
 
+DECODE_SIGHTINGS = DECODED_TOPICS + "SELECT * FROM sighting_rows"
+DECODE_POSITIONS = DECODED_TOPICS + "SELECT * FROM position_rows"
+PRESENCE_POSITIONS = DECODED_TOPICS + "SELECT * FROM presence"
+
 PRESENCE_UNIQUE_DEVICES = DECODED_TOPICS + "SELECT count(DISTINCT key) AS devices FROM presence"
 
 UNIQUE_DEVICES_LATEST = DECODED_TOPICS + """

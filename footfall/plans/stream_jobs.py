@@ -24,7 +24,7 @@ from footfall.sources.topics import read_topic, stream_topic, topic_path
 from footfall.streaming import counters, tables
 from footfall.streaming.positions import start_positions, written_positions
 from footfall.streaming.runner import run_to_end, start, use_rocksdb_state
-from footfall.streaming.windows import live_presence_counts, live_unique_devices
+from footfall.streaming.windows import dated_ahead, live_presence_counts, live_unique_devices
 
 DEVICES_METRIC = "unique_devices_detected"
 USERS_METRIC = "unique_devices_registered"
@@ -82,7 +82,8 @@ def presence_positions_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return written_positions(spark, f"{root}/positions")
 
 
-def _windowed(spark: SparkSession, stream: DataFrame, mode: str, job: str) -> DataFrame:
+def _windowed(spark: SparkSession, decoded: DataFrame, stream: DataFrame, mode: str, job: str) -> DataFrame:
+    """Run windowed counts to the end; records dated ahead go to a table of their own beside them."""
     use_rocksdb_state(spark)
     root = run_folder(spark, job)
 
@@ -91,13 +92,15 @@ def _windowed(spark: SparkSession, stream: DataFrame, mode: str, job: str) -> Da
 
     run_to_end(start(stream.writeStream.outputMode(mode).foreachBatch(publish),
                      f"{root}/checkpoint", available_now=True))
+    ahead = dated_ahead(decoded).writeStream.format("parquet").option("path", f"{root}/dated_ahead")
+    run_to_end(start(ahead, f"{root}/checkpoint_dated_ahead", available_now=True))
     return read_all_committed(spark, f"{root}/out", stream.schema)
 
 
 def daily_unique_devices_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live distinct devices per UTC day of sighting time, latest value per day."""
     decoded = decode_positions(stream_topic(spark, topic_path(tables_dir, POSITIONS)))
-    emitted = _windowed(spark, live_unique_devices(decoded), "update",
+    emitted = _windowed(spark, decoded, live_unique_devices(decoded), "update",
                         "daily_unique_devices_stream")
     return (emitted.groupBy("window_start")
             .agg(F.max_by("devices", "version").alias("devices")))
@@ -106,7 +109,7 @@ def daily_unique_devices_stream(spark: SparkSession, tables_dir: str) -> DataFra
 def hourly_unique_devices_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live distinct devices per UTC hour of sighting time, latest value per hour."""
     decoded = decode_positions(stream_topic(spark, topic_path(tables_dir, POSITIONS)))
-    emitted = _windowed(spark, live_unique_devices(decoded, "1 hour", "6 hours"), "update",
+    emitted = _windowed(spark, decoded, live_unique_devices(decoded, "1 hour", "6 hours"), "update",
                         "hourly_unique_devices_stream")
     return (emitted.groupBy("window_start")
             .agg(F.max_by("devices", "version").alias("devices")))
@@ -115,5 +118,5 @@ def hourly_unique_devices_stream(spark: SparkSession, tables_dir: str) -> DataFr
 def minute_presence_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live devices per zone and UTC minute, each window emitted once it closes."""
     decoded = decode_positions(stream_topic(spark, topic_path(tables_dir, POSITIONS)))
-    return _windowed(spark, live_presence_counts(decoded), "append",
+    return _windowed(spark, decoded, live_presence_counts(decoded), "append",
                      "minute_presence_counts_stream").drop("version")

@@ -4,18 +4,34 @@ Sighting time is the event time.  The watermark trails the latest sighting
 time by a delay; records later than that are left out of the live counts
 (the batch jobs count them), and window state older than the watermark is
 evicted, which bounds it.
+
+A device whose clock runs far ahead would push the watermark past everybody
+else's sightings.  Records dated more than a day after their arrival therefore
+stay out of the live counts; ``dated_ahead`` returns them for a report.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.zones import zone_code, zone_name
 
 
+MAX_AHEAD = 86_400   # seconds
+
+
+def _is_ahead() -> Column:
+    return F.col("seenEpoch") > F.unix_seconds("arrived") + MAX_AHEAD
+
+
+def dated_ahead(decoded: DataFrame) -> DataFrame:
+    """Records that the live windows leave out because their device's clock runs ahead."""
+    return decoded.where(_is_ahead()).select("key", "seq", "arrived", "sensorName", "seenEpoch")
+
+
 def _event_time(decoded: DataFrame, delay: str) -> DataFrame:
-    return (decoded.withColumn("event_time", F.timestamp_seconds(F.col("seenEpoch").cast("long")))
+    return (decoded.where(~_is_ahead()).withColumn("event_time", F.timestamp_seconds(F.col("seenEpoch").cast("long")))
             .withWatermark("event_time", delay))
 
 

@@ -12,6 +12,9 @@ from footfall.plans import settings_jobs as S
 from tests.compare import assert_same
 
 CASES = [
+    (P.decode_sightings, R.DECODE_SIGHTINGS),
+    (P.decode_positions, R.DECODE_POSITIONS),
+    (P.presence_positions_table, R.PRESENCE_POSITIONS),
     (P.presence_unique_devices, R.PRESENCE_UNIQUE_DEVICES),
     (P.unique_devices_latest, R.UNIQUE_DEVICES_LATEST),
     (P.distinct_devices_any_range, R.DISTINCT_DEVICES_ANY_RANGE),

@@ -24,7 +24,8 @@ from footfall.sources.decode import (
 from footfall.sources.topics import one_per_seq, read_topic, stream_topic
 from footfall.streaming import counters, tables
 from footfall.streaming.positions import start_positions, written_positions
-from footfall.streaming.runner import observed, run_to_end
+from footfall.streaming.runner import observed, run_to_end, start
+from footfall.streaming.windows import dated_ahead, live_unique_devices
 from tests.compare import normalized
 
 PARTS = 4
@@ -173,6 +174,29 @@ def test_windowed_unique_device_streams_equal_batch(spark, odd):
         assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
 
 
+def test_a_clock_that_runs_ahead_does_not_close_windows(spark):
+    # Made-up records, one file a batch: an honest one, one dated a year ahead, more honest
+    # ones, one two days on that closes the first day, and one too late for it.
+    day = 86_400
+    base = tempfile.mkdtemp(prefix="run-clocks-")
+    rows = [("a", 0, 0), ("x", 0, 365 * day), ("b", 60, 60), ("c", 90, 90), ("d", 4 * day, 4 * day), ("e", 5 * day, 100),
+            ("f", 5 * day, 5 * day)]
+    schema = "key string, seq long, arrived timestamp, sensorName string, seenEpoch int"
+    out = {}
+    for seq, (key, arrived, seen) in enumerate(rows):
+        one = spark.createDataFrame([(key, seq, arrived, "s", seen)], "key string, seq long, at long, sensorName string, seenEpoch int")
+        one.select("key", "seq", F.timestamp_seconds("at").alias("arrived"), "sensorName", "seenEpoch").coalesce(1).write.mode(
+            "append").parquet(f"{base}/in")
+        decoded = spark.readStream.schema(schema).parquet(f"{base}/in")
+        query = run_to_end(start(
+            live_unique_devices(decoded).select(F.unix_seconds("window_start").alias("start"), "devices").writeStream.outputMode("update")
+            .foreachBatch(lambda batch, _: out.update({r.start: r.devices for r in batch.collect()})),
+            f"{base}/checkpoint", available_now=True))
+    assert out == {0: 3, 4 * day: 1, 5 * day: 1}
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 5
+    assert [r.key for r in dated_ahead(spark.read.schema(schema).parquet(f"{base}/in")).collect()] == ["x"]
+
+
 def test_minute_presence_stream_emits_closed_windows_as_batch(spark, odd):
     # Append mode emits a window once the watermark, ten minutes behind the
     # latest sighting time, passes its end; later windows stay open.
