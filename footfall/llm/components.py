@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, job: str) -> DataFrame:
     """The rows, written to a table of their own in the shared checkpoint folder: compressed, read by column."""
     folder = run_folder(rows.sparkSession, job)
-    rows.write.parquet(folder)
+    rows.write.option("compression", "zstd").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def stored_by(rows: DataFrame, key: str, job: str) -> DataFrame:
+    """As ``stored``, in buckets of ``key``: later joins on it leave these rows where they are."""
+    spark = rows.sparkSession
+    name, buckets = f"stored_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (rows.write.bucketBy(buckets, key).option("compression", "zstd").option("path", run_folder(spark, job))
+     .format("parquet").saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # takes the name out of the catalog; the files of a table with a path stay
+    return table
+
+
 def smallest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("least"))
 

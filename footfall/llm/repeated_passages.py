@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.components import stored
-from footfall.llm.textarrays import mixed, pieces, powers, text_bytes
+from footfall.llm.components import stored, stored_by
+from footfall.llm.textarrays import mixed, packed_texts, pieces, powers, text_bytes, unpacked
 
 _U64 = np.uint64
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
@@ -108,7 +108,7 @@ def open_parts(candidates: DataFrame, length: int) -> DataFrame:
     around = np.concatenate([np.arange(1 - part, 0), np.arange(core, length)])
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in unpacked(batches):
             data, bounds = text_bytes(batch["text"])
             runs = [(i, run["first"], run["last"], run["anchor"]) for i, found in enumerate(batch["runs"].to_pylist())
                     for run in found if run["open"]]
@@ -134,7 +134,7 @@ def open_parts(candidates: DataFrame, length: int) -> DataFrame:
                  pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(ends), pa.py_buffer(edge.tobytes())])],
                 ["doc_id", "head", "low", "high", "a", "b", "edge"])
 
-    return candidates.select("doc_id", "text", "runs").mapInArrow(
+    return candidates.select("doc_id", "packed", "runs").mapInArrow(
         rank, "doc_id long, head int, low int, high int, a long, b long, edge binary")
 
 
@@ -180,13 +180,14 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                    ((F.col("contexts") > 1) & (F.col("one") == F.struct("doc_id", "first"))).alias("open"))
     runs = (found.join(ranked, ["core", "context"]).where("same > 1 or contexts > 1")
             .groupBy("doc_id").agg(F.collect_list(run).alias("runs")))
-    candidates = stored(docs.select("doc_id", "text").join(runs, "doc_id"), "repeated_passages/candidates")
+    # The texts move once, to the buckets of their ids.
+    candidates = stored_by(packed_texts(docs).join(runs.hint("merge"), "doc_id"), "doc_id", "repeated_passages/candidates")
 
     parts = stored(sharing(open_parts(candidates, length), "a", "b"), "repeated_passages/parts")
     more = repeated_in_parts(parts, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("more"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in unpacked(batches):
             rows = []
             for text, found, more in zip(batch["text"].to_pylist(), batch["runs"].to_pylist(), batch["more"].to_pylist()):
                 data = np.frombuffer(text.encode(), np.uint8)

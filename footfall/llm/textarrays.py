@@ -14,6 +14,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import DataFrame
 
 _SEED = 20240304
 _U64 = np.uint64
@@ -23,16 +25,39 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of text, or one longer row."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(lengths, dtype=np.int64)
-        at = 0
-        while at < batch.num_rows:
-            before = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
-            yield batch.slice(at, to - at)
-            at = to
+        yield from slices(batch, pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False), limit)
+
+
+def slices(batch: pa.RecordBatch, lengths: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the lengths of each part's rows add up to ``limit`` at most, or it has one row."""
+    ends = np.cumsum(lengths, dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``packed``, the compressed text: less to move and to store.  Null counts as empty."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor()
+        for batch in pieces(batches):
+            packed = [compressor.compress((text or "").encode()) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+    return docs.select("doc_id", "text").mapInArrow(pack, "doc_id long, packed binary")
+
+
+def unpacked(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """As ``pieces``, for batches with ``packed`` texts; column ``text`` takes its place."""
+    expand = zstandard.ZstdDecompressor()
+    for batch in batches:
+        lengths = np.array([zstandard.frame_content_size(text) for text in batch["packed"].to_pylist()], np.int64)
+        for part in slices(batch, lengths, limit):
+            texts = pa.array([expand.decompress(text).decode() for text in part["packed"].to_pylist()], pa.string())
+            yield part.set_column(part.schema.get_field_index("packed"), "text", texts)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
