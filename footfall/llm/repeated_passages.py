@@ -14,7 +14,7 @@ those that follow.  Equal strings have equal anchors, so copies always meet.
 4. Strings of parts whose rank repeats differ in a few bytes at most.  Those bytes
    travel with the part and tell its strings apart, without another look at the text.
 
-Ranks are hashes of 128 bits for steps 2 and 3, so equal ranks mean equal bytes.
+Ranks are hashes of 128 bits from step 2 on, so equal ranks mean equal bytes.
 """
 
 from __future__ import annotations
@@ -80,8 +80,8 @@ def anchors(docs: DataFrame, length: int) -> DataFrame:
             first, last, anchor = anchored_runs(data, bounds, length)
             text = np.searchsorted(bounds, first, side="right") - 1
             core = StringHashes(data, 0).of(anchor, anchor + length - window_of(length) + 1)
-            shape = mixed(((anchor - first) * length + last - first).astype(_U64))
-            context = mixed(StringHashes(data, 1).of(first, last + length) + shape)
+            shape = (anchor - first) * length + last - first
+            context = mixed(StringHashes(data, 1).of(first, last + length) + mixed(shape.astype(_U64)))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(text)), pa.array(first - bounds[text], pa.int32()),
                  pa.array(last - bounds[text], pa.int32()),
@@ -151,12 +151,12 @@ def repeated_in_parts(parts: DataFrame, length: int) -> DataFrame:
     contexts = parts.groupBy(*alike).agg(F.count(F.lit(1)).alias("same"), F.min(F.struct("doc_id", "head")).alias("one"))
     whole = parts.join(contexts.where("same > 1"), alike, "left_semi").select(
         "doc_id", (F.col("head") - F.col("high")).alias("first"), (F.col("head") - F.col("low")).alias("last"))
+    rest = F.substring("edge", part - F.col("back"), F.lit(part - 1))
     strings = contexts.withColumn("back", F.explode(F.sequence("low", "high"))).select(
-        "a", "b", "back", F.substring("edge", part - F.col("back"), F.lit(part - 1)).alias("rest"), "same", "one")
-    string = ["a", "b", "back", "rest"]
-    again = strings.groupBy(*string).agg(F.sum("same").alias("all")).where("all > 1")
+        "a", F.xxhash64("b", "back", rest).alias("string"), "back", "same", "one")
+    again = strings.groupBy("a", "string").agg(F.sum("same").alias("all")).where("all > 1")
     start = F.col("one.head") - F.col("back")
-    single = strings.where("same = 1").join(again, string, "left_semi").select(
+    single = strings.where("same = 1").join(again, ["a", "string"], "left_semi").select(
         "one.doc_id", start.alias("first"), start.alias("last"))
     return whole.union(single)
 
