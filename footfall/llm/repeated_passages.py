@@ -73,7 +73,10 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
 
 
 def anchors(docs: DataFrame, length: int) -> DataFrame:
-    """A row per ``anchor``: its run ``first`` to ``last`` in the text, and ranks ``core`` and ``context``."""
+    """A row per anchor: where its run starts, its ``shape``, and the ranks ``core`` and ``context``.
+
+    ``shape`` is ``length`` times the way from the run's first position to the anchor, plus that to its last.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             data, bounds = text_bytes(batch["text"])
@@ -84,12 +87,11 @@ def anchors(docs: DataFrame, length: int) -> DataFrame:
             context = mixed(StringHashes(data, 1).of(first, last + length) + mixed(shape.astype(_U64)))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(text)), pa.array(first - bounds[text], pa.int32()),
-                 pa.array(last - bounds[text], pa.int32()),
-                 pa.array(anchor - bounds[text], pa.int32()), pa.array(core.view(np.int64)), pa.array(context.view(np.int64))],
-                ["doc_id", "first", "last", "anchor", "core", "context"])
+                 pa.array(shape), pa.array(core.view(np.int64)), pa.array(context.view(np.int64))],
+                ["doc_id", "first", "shape", "core", "context"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, first int, last int, anchor int, core long, context long")
+        find, "doc_id long, first int, shape long, core long, context long")
 
 
 def part_of(length: int) -> int:
@@ -110,11 +112,12 @@ def open_parts(candidates: DataFrame, length: int) -> DataFrame:
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in unpacked(batches):
             data, bounds = text_bytes(batch["text"])
-            runs = [(i, run["first"], run["last"], run["anchor"]) for i, found in enumerate(batch["runs"].to_pylist())
+            runs = [(i, run["first"], run["shape"]) for i, found in enumerate(batch["runs"].to_pylist())
                     for run in found if run["open"]]
             if not runs:
                 continue
-            text, first, last, anchor = np.array(runs).T
+            text, first, shape = np.array(runs).T
+            last, anchor = first + shape % length, first + shape // length
             nearest = (anchor - last) // part
             count = (anchor - first) // part - nearest + 1
             turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -176,7 +179,7 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     contexts = found.groupBy("core", "context").agg(F.count(F.lit(1)).alias("same"), F.min(F.struct("doc_id", "first")).alias("one"))
     ranked = contexts.join(contexts.groupBy("core").agg(F.count(F.lit(1)).alias("contexts")), "core")
     # One run per context is enough to tell whether other contexts share its strings.
-    run = F.struct("first", "last", "anchor", (F.col("same") > 1).alias("repeated"),
+    run = F.struct("first", "shape", (F.col("same") > 1).alias("repeated"),
                    ((F.col("contexts") > 1) & (F.col("one") == F.struct("doc_id", "first"))).alias("open"))
     runs = (found.join(ranked, ["core", "context"]).where("same > 1 or contexts > 1")
             .groupBy("doc_id").agg(F.collect_list(run).alias("runs")))
@@ -192,9 +195,10 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             for text, found, more in zip(batch["text"].to_pylist(), batch["runs"].to_pylist(), batch["more"].to_pylist()):
                 data = np.frombuffer(text.encode(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
-                for run in [run for run in found if run["repeated"]] + (more or []):
-                    change[run["first"]] += 1
-                    change[run["last"] + length] -= 1
+                runs = [(run["first"], run["first"] + run["shape"] % length) for run in found if run["repeated"]]
+                for first, last in runs + [(run["first"], run["last"]) for run in more or []]:
+                    change[first] += 1
+                    change[last + length] -= 1
                 gone = np.cumsum(change[:-1]) > 0
                 spans = np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)
                 rows.append((int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
