@@ -34,6 +34,11 @@ def epoch_day(epoch_seconds) -> Column:
     return F.date_from_unix_date(epoch_bucket(epoch_seconds, "day").cast("int"))
 
 
+def epoch_week(epoch_seconds) -> Column:
+    """Date of the Monday on which the UTC week of an epoch second starts."""
+    return F.trunc(epoch_day(epoch_seconds), "week")
+
+
 def timestamp_day(ts) -> Column:
     """UTC calendar date of a timestamp."""
     micros = F.unix_micros(_col(ts))

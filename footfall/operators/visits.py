@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.timebuckets import epoch_bucket, epoch_day
+from footfall.functions.timebuckets import SECONDS, epoch_bucket, epoch_day
 from footfall.functions.zones import zone_code, zone_name
 
 VISIT_GAP_SECONDS = 900
@@ -82,3 +82,32 @@ def dwell_per_spot(spot_visits: DataFrame) -> DataFrame:
                  F.count_distinct("key").alias("devices"),
                  F.sum(dwell).cast("long").alias("total_dwell"),
                  F.avg(dwell).cast("double").alias("mean_dwell")))
+
+
+def peak_occupancy(spot_visits: DataFrame) -> DataFrame:
+    """Per spot and UTC day: the most devices present in one second, and the first second with that many.
+
+    ``spot_visits`` holds visits cut per (spotId, key); a device is present from
+    the first to the last second of a visit, both included.  Arrivals and
+    departures are summed per second before they are ordered, so a spot and day
+    never order more than one row per second.
+    """
+    day_start = F.col("day_number") * SECONDS["day"]
+    arrival = F.greatest("visit_start", day_start)
+    departure = F.col("visit_end") + 1
+    steps = (spot_visits
+             .withColumn("day_number", F.explode(F.sequence(epoch_bucket("visit_start", "day"),
+                                                            epoch_bucket("visit_end", "day"))))
+             .select("spotId", "day_number", F.explode(F.array(
+                 F.struct(arrival.alias("t"), F.lit(1).alias("change")),
+                 F.struct(departure.alias("t"), F.lit(-1).alias("change")))).alias("step"))
+             .where(F.col("step.t") < day_start + SECONDS["day"])
+             .groupBy("spotId", "day_number", "step.t").agg(F.sum("step.change").alias("change")))
+    so_far = Window.partitionBy("spotId", "day_number").orderBy("t").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    present = steps.withColumn("devices", F.sum("change").over(so_far))
+    peak = F.max(F.struct("devices", (-F.col("t")).alias("before")))
+    return (present.groupBy("spotId", "day_number").agg(peak.alias("peak"))
+            .select("spotId", F.date_from_unix_date(F.col("day_number").cast("int")).alias("day"),
+                    F.col("peak.devices").alias("peak_devices"),
+                    F.timestamp_seconds(-F.col("peak.before")).alias("peak_time")))

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.timebuckets import epoch_day
+from footfall.functions.timebuckets import epoch_day, epoch_week
 from footfall.functions.zones import in_range
 from footfall.operators.counters import distinct_key_count
+from footfall.operators.moves import flows, moves
 from footfall.operators.presence import classify_asof, presence_positions
 from footfall.operators.settings import enrich_with_latest, with_position
 from footfall.operators.tables import latest_position_per_key
-from footfall.operators.visits import daily_dwell, dwell_per_spot, visits
+from footfall.operators.visits import daily_dwell, dwell_per_spot, peak_occupancy, visits
 from footfall.operators.windows import presence_counts_per_window
 from footfall.plans import inputs
 from footfall.sources.topics import one_per_seq
@@ -94,6 +95,16 @@ def zone_dwell_per_spot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dwell_per_spot(visits(positions_of(spark, tables_dir, distinct_seq=False), by=("spotId", "key")))
 
 
+def peak_occupancy_per_spot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per venue spot and UTC day: the most devices present at one moment and when, to plan room and staff."""
+    return peak_occupancy(visits(positions_of(spark, tables_dir, distinct_seq=False), by=("spotId", "key")))
+
+
+def visitor_flows_between_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves and devices from each venue spot to the next one visited, to see which venues share visitors."""
+    return flows(moves(positions_of(spark, tables_dir, distinct_seq=False)))
+
+
 def unique_devices_per_spot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct in-range devices per venue spot over all time."""
     return (positions_of(spark, tables_dir, distinct_seq=False)
@@ -159,6 +170,18 @@ def returning_devices_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("devices") - F.col("new_devices")).alias("returning_devices")))
 
 
+def weekly_device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices by the week they were first seen, and the share of them seen again in each later week."""
+    weeks = (positions_of(spark, tables_dir, distinct_seq=False)
+             .select("key", epoch_week("seenEpoch").alias("week")).distinct())
+    cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("key")))
+    weeks_later = (F.date_diff("week", "cohort_week") / 7).cast("long")
+    counts = (cohorts.groupBy("cohort_week", weeks_later.alias("weeks_later"))
+              .agg(F.count(F.lit(1)).alias("devices")))
+    newcomers = F.max(F.when(F.col("weeks_later") == 0, F.col("devices"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("retention", F.col("devices") / newcomers)
+
+
 def visit_frequency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-range devices by the number of distinct days on which they were seen."""
     per_key = (positions_of(spark, tables_dir, distinct_seq=False)

@@ -506,3 +506,24 @@ SELECT spotId, {_day('visit_start')} AS day, {_name('code')} AS position, count(
        count(DISTINCT key) AS devices, sum(visit_end - visit_start)::BIGINT AS total_dwell,
        avg(visit_end - visit_start) AS mean_dwell
 FROM spot_visits GROUP BY 1, 2, 3"""
+
+# Counts the devices of every second, one by one.
+PEAK_OCCUPANCY_PER_SPOT = DECODED_TOPICS + "," + SPOT_VISITS + f"""
+SELECT spotId, {_day('t')} AS day, max(devices) AS peak_devices,
+       {_window('min_by(t, (-devices, t))', 1)} AS peak_time
+FROM (SELECT spotId, t, count(DISTINCT key) AS devices
+      FROM (SELECT spotId, key, unnest(range(visit_start, visit_end + 1)) AS t FROM spot_visits)
+      GROUP BY spotId, t)
+GROUP BY 1, 2"""
+
+VISITOR_FLOWS_BETWEEN_SPOTS = DECODED_TOPICS + """
+SELECT from_spot, spotId AS to_spot, count(*) AS moves, count(DISTINCT key) AS devices
+FROM (SELECT key, spotId, lag(spotId) OVER (PARTITION BY key ORDER BY seenEpoch, seq) AS from_spot FROM presence)
+WHERE from_spot <> spotId GROUP BY 1, 2"""
+
+WEEKLY_DEVICE_RETENTION = DECODED_TOPICS + f""",
+weeks AS (SELECT DISTINCT key, date_trunc('week', {_day('seenEpoch')})::DATE AS week FROM presence),
+cohorts AS (SELECT key, min(week) AS cohort_week FROM weeks GROUP BY key)
+SELECT cohort_week, (week - cohort_week) // 7 AS weeks_later, count(*) AS devices,
+       count(*) / (SELECT count(*) FROM cohorts AS c WHERE c.cohort_week = cohorts.cohort_week) AS retention
+FROM weeks JOIN cohorts USING (key) GROUP BY 1, 2"""

@@ -22,6 +22,9 @@ CASES = [
     (P.device_visit_sessions, R.DEVICE_VISIT_SESSIONS),
     (P.daily_visit_dwell, R.DAILY_VISIT_DWELL),
     (P.zone_dwell_per_spot, R.ZONE_DWELL_PER_SPOT),
+    (P.peak_occupancy_per_spot, R.PEAK_OCCUPANCY_PER_SPOT),
+    (P.visitor_flows_between_spots, R.VISITOR_FLOWS_BETWEEN_SPOTS),
+    (P.weekly_device_retention, R.WEEKLY_DEVICE_RETENTION),
     (P.unique_devices_per_spot, R.UNIQUE_DEVICES_PER_SPOT),
     (P.unique_devices_by_manufacturer, R.UNIQUE_DEVICES_BY_MANUFACTURER),
     (P.unique_devices_by_country, R.UNIQUE_DEVICES_BY_COUNTRY),
