@@ -142,9 +142,13 @@ def open_parts(candidates: DataFrame, length: int) -> DataFrame:
 
 
 def sharing(rows: DataFrame, *rank: str) -> DataFrame:
-    """The rows whose rank occurs more than once."""
-    repeated = rows.groupBy(*rank).agg(F.count(F.lit(1)).alias("all")).where("all > 1")
-    return rows.join(repeated, list(rank), "left_semi")
+    """The rows whose rank occurs more than once.
+
+    The repeated ranks are stored first: the join then deals out both sides itself, and Spark can
+    split a rank that very many rows have.
+    """
+    repeated = rows.groupBy(*rank).agg(F.count(F.lit(1)).alias("all")).where("all > 1").select(*rank)
+    return rows.join(stored(repeated, "repeated_passages/ranks").hint("merge"), list(rank), "left_semi")
 
 
 def repeated_in_parts(parts: DataFrame, length: int) -> DataFrame:
