@@ -1,70 +1,115 @@
 """Score documents by cross-entropy difference between two language models.
 
 A target model learns from texts of the wanted kind, a background model from the
-whole corpus.  Both are bigram models over one vocabulary: words and word pairs
-hashed into a fixed number of slots, so a model has the same size for any corpus.
-A document's score is the mean difference of the two losses per word: the lower,
-the more the text reads like the target.
+whole corpus.  Both are bigram models that count every distinct word and word pair,
+so they grow with the corpus.  A document's score is the mean difference of the two
+losses per word: the lower, the more the text reads like the target.
+
+No task holds a whole model.  Documents are dealt into groups of bounded size.  Each
+group lists its distinct words and pairs once, split by ranges of their hashes; each
+range adds up its counts and answers every group in the order of its list.  So a word
+that all texts share costs one entry per group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.textarrays import mixed, pieces, word_hashes, words_of
+from footfall.llm.components import stored, stored_by
+from footfall.llm.textarrays import mixed, packed_texts, pieces, unpacked, word_hashes, words_of
 
-WORD_SLOTS, PAIR_SLOTS = 1 << 16, 1 << 20
+GROUP_BYTES = 12 << 20    # text in a group of documents, about
+RANGE_BYTES = 16 << 20    # text for each range of hashes, at most
+LEAST_RANGES = 1 << 10
 BACKING = 8.0             # weight of a word's own chance beside its counts after the word before
+TARGET = -1               # stands for a group in lists that come from target texts, which need no answer
+_U64 = np.uint64
 
 
-def slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's slot, that of the pair it ends, whether it begins a text, and each text's bounds."""
+def keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's key, that of the pair it ends, whether it begins a text, and the words of each text.
+
+    Keys are 64-bit hashes; those of words are even, those of pairs odd.
+    """
     words = words_of(texts)
     hashes = word_hashes(words, fold_case=True)
-    before = np.roll(hashes, 1)
     begins = np.zeros(len(hashes), bool)
     begins[words.of_text[:-1][np.diff(words.of_text) > 0]] = True
-    pair = mixed(before * np.uint64(3) + hashes)
-    return ((hashes % np.uint64(WORD_SLOTS)).astype(np.int64), (pair % np.uint64(PAIR_SLOTS)).astype(np.int64),
-            begins, words.of_text)
+    pair = mixed(np.roll(hashes, 1) * _U64(3) + hashes)
+    return hashes & ~_U64(1), pair | _U64(1), begins, np.diff(words.of_text)
 
 
-def slot_counts(docs: DataFrame) -> np.ndarray:
-    """Occurrences of every word slot, then of every pair slot, over all texts.
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed with bytes of equal weight side by side."""
+    return zstandard.compress(numbers.astype(_U64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
-    Each partition sends one row per slot it has met; the driver receives at most
-    ``WORD_SLOTS + PAIR_SLOTS`` sums.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(WORD_SLOTS + PAIR_SLOTS, np.int64)
-        for batch in pieces(batches):
-            word, pair, begins, _ = slots(batch["text"])
-            total += np.bincount(np.concatenate([word, WORD_SLOTS + pair[~begins]]), minlength=len(total))
-        met = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(met, pa.int32()), pa.array(total[met])], ["slot", "n"])
 
-    sums = docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(WORD_SLOTS + PAIR_SLOTS)
-    total[sums["slot"].to_numpy()] = sums["n"].to_numpy()
-    return total
+def numbers_of(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(_U64).ravel()
+
 
+def listed(group: int, found: list[np.ndarray], ranges: int) -> pa.RecordBatch:
+    """The distinct keys of a group and their counts, a row per range of hashes."""
+    distinct, n = np.unique(np.concatenate([np.zeros(0, _U64), *found]), return_counts=True)
+    of_range = (distinct >> _U64(65 - ranges.bit_length())).astype(np.int64)
+    met, first = np.unique(of_range, return_index=True)
+    bounds = [*first.tolist(), len(distinct)]
+    return pa.RecordBatch.from_pydict({
+        "group": pa.array([group] * len(met), pa.int64()), "range": pa.array(met, pa.int64()),
+        "keys": pa.array([packed(np.diff(distinct[a:b], prepend=_U64(0))) for a, b in zip(bounds, bounds[1:])], pa.binary()),
+        "n": pa.array([packed(n[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())})
 
-def losses(word_counts: np.ndarray, pair_counts: np.ndarray, total: float, begins: np.ndarray) -> np.ndarray:
+
+def model_counts(lists: DataFrame) -> DataFrame:
+    """For each list of a group, how often its keys occur in other groups and in the target.
+
+    A row with group ``TARGET`` has the range's distinct words and the words of both models.
+    """
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for place, found in groupby(rows, key=lambda row: row[1]):
+            groups, _, parts, counts = zip(*found)
+            parts = [np.cumsum(numbers_of(p), dtype=_U64) for p in parts]
+            counts = [numbers_of(c).astype(np.int64) for c in counts]
+            distinct, of = np.unique(np.concatenate(parts), return_inverse=True)
+            wanted = np.repeat(np.array(groups) == TARGET, [len(p) for p in parts])
+            n = np.concatenate(counts)
+            target = np.bincount(of, n * wanted, len(distinct)).astype(np.int64)
+            background = np.bincount(of, n * ~wanted, len(distinct)).astype(np.int64)
+            word = distinct & _U64(1) == 0
+            out, at = [(TARGET, place, None, None, int(word.sum()), int(target[word].sum()), int(background[word].sum()))], 0
+            for group, own in zip(groups, counts):
+                here = of[at:at + len(own)]
+                at += len(own)
+                if group != TARGET:
+                    out.append((group, place, packed(target[here]), packed(background[here] - own), 0, 0, 0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*out), [pa.int64()] * 2 + [pa.binary()] * 2 + [pa.int64()] * 3)],
+                ["group", "range", "target", "elsewhere", "vocabulary", "target_words", "background_words"])
+
+    return lists.repartition("range").sortWithinPartitions("range").mapInArrow(
+        add_up, "group long, range long, target binary, elsewhere binary, "
+                "vocabulary long, target_words long, background_words long")
+
+
+def losses(word_counts: np.ndarray, pair_counts: np.ndarray, total: int, vocabulary: int, begins: np.ndarray) -> np.ndarray:
     """Negative log-probability of each word after the one before it, from the counts of both."""
-    own = (word_counts + 1) / (total + WORD_SLOTS)
+    own = (word_counts + 1) / (total + vocabulary)
     before = np.roll(word_counts, 1)
     after = (np.minimum(pair_counts, before) + BACKING * own) / (before + BACKING)
     return -np.log(np.where(begins, own, after))
 
 
-def counts_within(text: np.ndarray, slot: np.ndarray) -> np.ndarray:
-    """How often each position's slot occurs in its own text."""
-    _, of, n = np.unique(text * PAIR_SLOTS + slot, return_inverse=True, return_counts=True)
+def counts_within(text: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """How often each position's key, given by its number, occurs in its own text."""
+    _, of, n = np.unique(text * (1 + key.max(initial=0)) + key, return_inverse=True, return_counts=True)
     return n[of]
 
 
@@ -77,23 +122,52 @@ def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
     rare their words are.  Repeated rows count and are scored each; other columns
     are ignored; an empty input gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((slot_counts(target), slot_counts(docs)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(LEAST_RANGES, 1 << (size // RANGE_BYTES).bit_length())
+    group = F.pmod(F.xxhash64("doc_id", "packed"), F.lit(1 + size // GROUP_BYTES))
+    texts = stored_by(packed_texts(docs).withColumn("group", group), "group", "domain_scores")
+
+    def list_group(key: tuple, rows: pa.Table) -> pa.Table:
+        found = [k for part in unpacked(rows.to_batches()) for word, pair, begins, _ in [keys(part["text"])]
+                 for k in (word, pair[~begins])]
+        return pa.Table.from_batches([listed(key[0].as_py(), found, ranges)])
+
+    def list_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in pieces(batches):
-            word, pair, begins, of_text = slots(batch["text"])
-            n = np.diff(of_text)
-            text = np.repeat(np.arange(len(n)), n)
-            target, background = shared.value
-            others = (background[word] - counts_within(text, word),
-                      np.maximum(background[WORD_SLOTS + pair] - counts_within(text, pair), 0))
-            both = (losses(target[word], target[WORD_SLOTS + pair], target[:WORD_SLOTS].sum(), begins),
-                    losses(*others, background[:WORD_SLOTS].sum(), begins))
-            sums = [np.concatenate([[0], np.cumsum(x)]) for x in both]
-            means = [pa.array((s[of_text[1:]] - s[of_text[:-1]]) / np.maximum(n, 1), mask=n == 0) for s in sums]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n), *means],
-                                             ["doc_id", "n_words", "target_loss", "background_loss"])
-
-    return docs.select("doc_id", "text").mapInArrow(
+            word, pair, begins, _ = keys(batch["text"])
+            found += [word, pair[~begins]]
+            held += batch["text"].nbytes
+            if held >= GROUP_BYTES:
+                yield listed(TARGET, found, ranges)
+                found, held = [], 0
+        yield listed(TARGET, found, ranges)
+
+    schema = "group long, range long, keys binary, n binary"
+    lists = texts.groupBy("group").applyInArrow(list_group, schema).union(target.select("text").mapInArrow(list_target, schema))
+    counts = stored(model_counts(lists), "domain_scores")
+    vocabulary, *totals = (n or 0 for n in counts.agg(
+        F.sum("vocabulary"), F.sum("target_words"), F.sum("background_words")).first())
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        parts = [keys(part["text"]) for part in unpacked(rows.select(["doc_id", "packed"]).to_batches())]
+        word, pair, begins, n = (np.concatenate(column) for column in zip(*parts))
+        text = np.repeat(np.arange(len(n)), n)
+        # A text's first word ends no pair; its own key stands in and is not used.
+        distinct, of, own = np.unique(np.concatenate([word, np.where(begins, word, pair)]), return_inverse=True, return_counts=True)
+        own -= np.bincount(of[len(word):][begins], minlength=len(distinct))
+        answers = answers.sort_by("range")
+        wanted, elsewhere = (np.concatenate([np.zeros(0, np.int64), *(numbers_of(a).astype(np.int64) for a in answers[c].to_pylist())])
+                             for c in ("target", "elsewhere"))
+        background = elsewhere + own
+        word, pair = of[:len(word)], of[len(word):]
+        both = (losses(wanted[word], wanted[pair], totals[0], vocabulary, begins),
+                losses(background[word] - counts_within(text, word), np.maximum(background[pair] - counts_within(text, pair), 0),
+                       totals[1], vocabulary, begins))
+        means = [pa.array(np.bincount(text, x, len(n)) / np.maximum(n, 1), mask=n == 0) for x in both]
+        return pa.table([rows["doc_id"], pa.array(n, pa.int64()), *means],
+                        ["doc_id", "n_words", "target_loss", "background_loss"])
+
+    return texts.groupBy("group").cogroup(counts.where(F.col("group") != TARGET).groupBy("group")).applyInArrow(
         score, "doc_id long, n_words long, target_loss double, background_loss double"
     ).withColumn("score", F.col("target_loss") - F.col("background_loss"))

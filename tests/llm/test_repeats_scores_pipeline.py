@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,40 @@ def test_scores_tell_held_out_texts_of_the_target_kind(spark, sf001):
     assert below > 0.95
 
 
+def test_scores_equal_a_count_of_every_word_and_pair(spark, monkeypatch):
+    monkeypatch.setattr("footfall.llm.domain_scores.GROUP_BYTES", 200_000)
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(rng.choice([300, 10**7]))}" for _ in range(rng.randrange(1, 600))) for _ in range(700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def counts(texts):
+        words = [t.split() for t in texts]
+        return Counter(w for t in words for w in t), Counter(p for t in words for p in zip(t, t[1:]))
+
+    everything, wanted = counts(texts), counts(texts[::5])
+    size = len(everything[0])
+    assert size > 1 << 16
+
+    def loss(words, model, own):
+        one, two = (Counter(m) for m in own)
+        total, sum_ = model[0].total(), 0.0
+        for before, word in zip([None, *words], words):
+            chance = (model[0][word] - one[word] + 1) / (total + size)
+            if before is not None:
+                n = model[0][before] - one[before]
+                chance = (min(model[1][before, word] - two[before, word], n) + 8 * chance) / (n + 8)
+            sum_ -= math.log(chance)
+        return sum_ / len(words)
+
+    rows = domain_scores(docs.repartition(3), docs.where("doc_id % 5 = 0")).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        words = texts[row.doc_id].split()
+        assert row.n_words == len(words)
+        assert row.target_loss == pytest.approx(loss(words, wanted, ((), ())))
+        assert row.background_loss == pytest.approx(loss(words, everything, counts([texts[row.doc_id]])))
+
+
 def test_scores_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "one"), (4, "a b a b"), (4, "a b a b")], "doc_id long, text string")
     rows = domain_scores(docs, docs.where("doc_id = 4")).orderBy("doc_id").collect()
