@@ -122,7 +122,9 @@ def mixture(docs: DataFrame, weigh: Callable[[list], dict] = cycled_weights, max
     sizes = np.array([row.size for row in totals], np.int64)
     targets = share_out(sizes, np.array([weights[row.source] for row in totals], float), max_repeats)
     blocks = -(-sizes // block_words)
-    wanted = np.minimum(np.rint(targets / block_words).astype(np.int64), max_repeats * blocks)
+    # The last block of a source is mostly shorter, which counts in small sources.
+    mean_words = sizes / np.maximum(blocks, 1)
+    wanted = np.minimum(np.rint(targets / np.maximum(mean_words, 1)).astype(np.int64), max_repeats * blocks)
 
     first, draws = np.zeros_like(wanted), []
     for shard, drawn in enumerate(shard_draws(wanted, shard_blocks, seed)):

@@ -140,6 +140,15 @@ def test_mixed_documents_hold_the_words_taken(sources):
     assert got == {i: n for i, n in taken.items() if n}
 
 
+@pytest.mark.parametrize("block_words", [64, 256])
+def test_small_sources_are_taken_as_often_as_allowed(spark, block_words):
+    sizes = [1, 10, 42, 65, 257, 20_000]
+    docs = spark.createDataFrame([(i, "w " * n, f"s{i}") for i, n in enumerate(sizes)], "doc_id long, text string, source string")
+    taken = {r.size: r.taken for r in mixing.mixture(docs, block_words=block_words).select(
+        "size", mixing.words_taken().alias("taken")).collect()}
+    assert all(taken[n] == 3 * n for n in sizes[:-1])
+
+
 def test_mix_of_an_empty_table_is_empty(sources):
     assert mixing.mixture(sources.where("false")).count() == 0
     assert mixing.mixed_documents(sources.where("source is null and doc_id < 0")).count() == 0
