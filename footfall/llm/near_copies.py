@@ -9,7 +9,8 @@ miss probability, and the pairs that remain are compared on their full sets.
 A pair inside one component needs no test, so most members of a large group of
 copies are compared with a few others only.  Families beyond ``block_size`` are
 split into blocks that share a few pivots.  What the pivots leave apart is then
-compared with all blocks, so no link between different texts is lost.
+compared with its family or, where that is much, with whatever shares a band with
+it, two blocks at a time, so no task holds a whole family.
 """
 
 from __future__ import annotations
@@ -75,18 +76,18 @@ def similar_enough(a: np.ndarray, b: np.ndarray, similar: int) -> bool:
     return 100 * shared >= similar * (len(both) - shared)
 
 
-def verified_labels(sets: list[np.ndarray], labels: np.ndarray, visits: np.ndarray, similar: int) -> np.ndarray:
+def verified_labels(sets: list[np.ndarray], labels: np.ndarray, sides: np.ndarray, similar: int) -> np.ndarray:
     """Join the labels of all members linked by a similar pair.
 
-    Pairs with equal labels are skipped, and pairs of two visitors: they meet in
-    the block where one of them is at home.
+    Pairs with equal labels are skipped, and pairs on the same side other than 0:
+    they meet in another block.
     """
     labels = labels.copy()
     signatures = np.array([signature(s) for s in sets])
     sizes = np.array([len(s) for s in sets])
     limits = fewest_matches(similar)
     for i in range(1, len(sets)):
-        others = np.flatnonzero((labels[:i] != labels[i]) & ~(visits[:i] & visits[i])
+        others = np.flatnonzero((labels[:i] != labels[i]) & ((sides[i] == 0) | (sides[:i] != sides[i]))
                                 & (100 * np.minimum(sizes[:i], sizes[i]) >= similar * np.maximum(sizes[:i], sizes[i])))
         matches = np.zeros(len(others), np.int64)
         for turn, limit in enumerate(limits):
@@ -133,17 +134,52 @@ def verify(members: DataFrame, similar: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in pieces(batches) for row in zip(
             zip(batch["family"].to_pylist(), batch["block"].to_pylist()), batch["member"].to_pylist(),
-            batch["label"].to_pylist(), batch["visits"].to_pylist(), shingle_sets(batch["text"])))
+            batch["label"].to_pylist(), batch["side"].to_pylist(), shingle_sets(batch["text"])))
         for _, block in groupby(rows, key=lambda row: row[0]):
-            _, ids, labels, visits, sets = zip(*block)
-            found = verified_labels(list(sets), np.array(labels), np.array(visits), similar)
+            _, ids, labels, sides, sets = zip(*block)
+            found = verified_labels(list(sets), np.array(labels), np.array(sides), similar)
             yield pa.RecordBatch.from_pydict({"member": pa.array(ids, pa.int64()), "label": found})
 
-    return (members.repartition("family", "block").sortWithinPartitions("family", "block", "visits", "member")
-            .select("family", "block", "member", "label", "visits", "text")
+    return (members.repartition("family", "block").sortWithinPartitions("family", "block", "side", "member")
+            .select("family", "block", "member", "label", "side", "text")
             .mapInArrow(compare, "member long, label long"))
 
 
+def counted(found: DataFrame, group: str) -> DataFrame:
+    """Each group's most frequent label ``main``, its members ``n_main`` and those with other labels, ``n_others``."""
+    most = F.max(F.struct("n", "label"))
+    return (found.groupBy(group, "label").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(group).agg(most["label"].alias("main"), most["n"].alias("n_main"),
+                                (F.sum("n") - most["n"]).alias("n_others")))
+
+
+def left_apart(state: DataFrame, bands: DataFrame, block_size: int) -> DataFrame:
+    """Members with different labels that may be similar, in pairs of blocks for ``verify``.
+
+    ``state`` has ``family, member, label, text``, ``bands`` a row per ``member`` and ``band``.
+    Members with a group's most frequent label need not meet each other, so they
+    are copied only to the blocks of the others.  Groups are whole families, or
+    single bands where a family has more than ``BANDS`` blocks of others.
+    """
+    half = max(1, block_size // 2)
+    labels = state.select("family", "member", "label").join(counted(state, "family").select("family", "n_others"), "family")
+    few = F.col("n_others") <= BANDS * half
+    found = labels.where(few).select(F.col("family").alias("group"), "member", "label").union(
+        bands.join(labels.where(~few), "member").select(F.col("band").alias("group"), "member", "label"))
+    groups = counted(found, "group").where("n_others > 0").select(
+        "group", "main", F.ceil(F.col("n_others") / half).alias("others"), F.ceil(F.col("n_main") / half).alias("mains"))
+    place, blocks = F.xxhash64("member", "group"), F.col("others") + F.col("mains")
+    home = F.when(F.col("label") != F.col("main"), F.pmod(place, F.col("others"))).otherwise(
+        F.col("others") + F.pmod(place, F.col("mains")))
+    meets = F.when(F.col("home") < F.col("others"), blocks).otherwise(F.col("others"))
+    pairs = (found.join(groups, "group").withColumn("home", home)
+             .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), meets - 1))))
+    side = F.when(F.col("home") == F.col("met"), 0).when(F.col("home") < F.col("met"), 1).otherwise(2)
+    return pairs.select(
+        F.col("group").alias("family"), (F.least("home", "met") * blocks + F.greatest("home", "met")).alias("block"),
+        "member", "label", side.alias("side")).join(state.select("member", "text"), "member")
+
+
 def near_copies(docs: DataFrame, similar: int = 75, block_size: int = 1024) -> DataFrame:
     """Groups of documents linked by sharing ``similar`` percent of their five-word shingles.
 
@@ -177,23 +213,16 @@ def near_copies(docs: DataFrame, similar: int = 75, block_size: int = 1024) -> D
     chosen = (split.groupBy("family", F.pmod(F.xxhash64("member", F.lit("group")), F.lit(PIVOTS)).alias("group"))
               .agg(F.min(order)["member"].alias("member")).select("member", F.lit(True).alias("pivot")))
     at_home = members.select("family", F.col("home").alias("block"), "member", F.col("member").alias("label"),
-                             F.lit(False).alias("visits"), "text")
-
-    def visiting(guests: DataFrame) -> DataFrame:
-        return (guests.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .where("block <> home").select("family", "block", "member", "label", F.lit(True).alias("visits"), "text"))
-
-    pivots = visiting(split.join(chosen, "member").withColumn("label", F.col("member")))
+                             F.lit(0).alias("side"), "text")
+    pivots = (split.join(chosen, "member").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .where("block <> home")
+              .select("family", "block", "member", F.col("member").alias("label"), F.lit(1).alias("side"), "text"))
     labels = checkpointed(verify(at_home.union(pivots), similar))
     if not split.isEmpty():
         labels = connected(labels.select(F.col("member").alias("a"), F.col("label").alias("b")))
         labels = checkpointed(labels.select(F.col("node").alias("member"), F.col("component").alias("label")))
         state = split.join(labels, "member", "left").withColumn("label", F.coalesce("label", "member"))
-        counts = state.groupBy("family", "label").agg(F.count(F.lit(1)).alias("n"))
-        main = counts.groupBy("family").agg(F.max(F.struct("n", "label"))["label"].alias("main"))
-        apart = state.join(main, "family").where("label <> main")
-        home = state.select("family", F.col("home").alias("block"), "member", "label", F.lit(False).alias("visits"), "text")
-        more = verify(home.union(visiting(apart)), similar)
+        more = verify(left_apart(state, distinct.withColumnRenamed("doc_id", "member"), block_size), similar)
         labels = connected(labels.union(more).select(F.col("member").alias("a"), F.col("label").alias("b")))
         labels = labels.select(F.col("node").alias("member"), F.col("component").alias("label"))
     found = labels.select(F.col("member").alias("first"), F.col("label"))

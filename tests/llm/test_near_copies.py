@@ -73,6 +73,24 @@ def test_near_copies_equal_brute_force(spark, texts, block_size):
     assert {r.doc_id: tuple(r)[1:] for r in got.collect()} == brute(texts)
 
 
+def test_loosely_linked_texts_never_meet_all_at_once(spark, monkeypatch):
+    rng = random.Random(5)
+    shared = [f"s{k}" for k in range(60)]
+    made = [" ".join(shared + [f"w{rng.random()}" for _ in range(60)]) for _ in range(600)]
+    made += [text + " end" for text in made[::40]]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    largest, verify = [], near_copies.verify
+
+    def watched(members, similar):
+        largest.append(members.groupBy("family", "block").count().agg({"count": "max"}).first()[0])
+        return verify(members, similar)
+
+    monkeypatch.setattr(near_copies, "verify", watched)
+    got = {r.doc_id: tuple(r)[1:] for r in near_copies.near_copies(docs, block_size=32).collect()}
+    assert got == brute(dict(enumerate(made)))
+    assert len(largest) == 2 and max(largest) <= 80
+
+
 def test_near_copies_of_stored_documents(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text")
     texts = {r.doc_id: r.text for r in docs.collect()}
