@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import (
-    domain_scores, exact_copies, language, merge_pieces, mixing, near_copies, repeated_passages, repetition, token_counts, warc,
+    domain_scores, exact_copies, language, licenses, merge_pieces, mixing, near_copies, repeated_passages, repetition, token_counts, warc,
 )
 from footfall.llm.textarrays import packed_texts, unpacked_texts
 from footfall.session import run_folder
@@ -98,3 +98,8 @@ def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Labels grow with the documents, so they are never broadcast; texts move to them compressed.
     chosen = packed_texts(docs).join(good.hint("merge"), "doc_id", "left_semi")
     return domain_scores.domain_scores(docs, unpacked_texts(chosen))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document names or carries."""
+    return licenses.license_report(documents(spark, tables_dir))

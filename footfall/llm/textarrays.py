@@ -122,11 +122,12 @@ class Words:
     of_text: np.ndarray  # bounds of each text's words among all words
 
 
-def words_of(texts: pa.Array) -> Words:
+def words_of(texts: pa.Array, between: np.ndarray | None = None) -> Words:
+    """Cut texts into words; ``between`` says for each of the 256 bytes whether it separates them."""
     data, bounds = text_bytes(texts)
     inside = np.ones(len(data) + 2, bool)
     inside[0] = inside[-1] = False
-    inside[1:-1] = ~_byte_tables()[0][data]
+    inside[1:-1] = ~(_byte_tables()[0] if between is None else between)[data]
     begins = inside[1:-1] & ~inside[:-2]
     stops = inside[1:-1] & ~inside[2:]
     cuts = bounds[1:-1]
