@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import (
     domain_scores, exact_copies, language, licenses, merge_pieces, mixing, near_copies, repeated_passages, repetition, token_counts, warc,
+    whitening,
 )
 from footfall.llm.textarrays import packed_texts, unpacked_texts
 from footfall.session import run_folder
@@ -103,3 +104,8 @@ def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licenses that every document names or carries."""
     return licenses.license_report(documents(spark, tables_dir))
+
+
+def embeddings_whitened(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four components with the largest variance."""
+    return whitening.whitened(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
