@@ -85,7 +85,7 @@ def position_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_topic(spark, tables_dir, POSITIONS).where(is_json_object(F.col("value")))
     schema = T.StructType([T.StructField("position", T.StringType())])
     p = parse_once(raw, schema, "_p").select(
-        "seq", "key", F.when(sent_as_strings(F.col("value"), ["$.position"]), F.col("_p.position")).alias("position"))
+        "seq", "key", F.when(sent_as_strings(F.col("value"), {"$.position": F.col("_p.position")}), F.col("_p.position")).alias("position"))
     code = zone_code("position")
     return one_per_seq(p).select("seq", "key", "position", code.alias("code"),
                                  code.isNotNull().alias("known"))

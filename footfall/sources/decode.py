@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.jsonchecks import is_json_object, sent_as_strings, whole_object
+from footfall.functions.jsonchecks import is_json_object, sent_as_strings, whole_object, wrapped
 from footfall.schemas import (
     COUNTRY_LOCATION, DEFAULT_SETTING, DETECTION_WIRE, EDGE_FIELDS, POSITION_RECORD_WIRE,
     SETTING_STRING_FIELDS, SIGNUP_WIRE, ZONE_CODES,
@@ -44,16 +44,21 @@ def parse_once(raw: DataFrame, schema, name: str) -> DataFrame:
     producing the struct from a one-element generator stops filters on its
     fields from being pushed beneath the parse.
     """
-    return raw.select("*", F.explode(F.array(whole_object(F.col("value"), schema))).alias(name))
+    parsed = raw.select("*", F.explode(F.array(wrapped(F.col("value"), schema))).alias("_parsed"))
+    return parsed.select(*raw.columns, F.explode(F.array(whole_object(F.col("value"), F.col("_parsed")))).alias(name))
 
 
 DETECTION_STRINGS = ["apMac", "groupName", "hotSpot", "sensorName", "spotId", "device.clientMac", "device.seenTime",
                      "countryLocation.countryId", "countryLocation.stateId", "countryLocation.cityId"]
 
 
-def detection_strings_ok(prefix: str, *more: str) -> Column:
-    """True when the required strings of a detection under ``prefix`` were sent as strings."""
-    return sent_as_strings(F.col("value"), [prefix + name for name in DETECTION_STRINGS] + list(more))
+def _field(record: Column, path: str) -> Column:
+    return reduce(lambda column, name: column[name], path.split("."), record)
+
+
+def detection_strings_ok(d: Column, path: str = "$", more: dict[str, Column] | None = None) -> Column:
+    """True when the required strings of the detection ``d``, at ``path`` in the payload, were sent as strings."""
+    return sent_as_strings(F.col("value"), {f"{path}.{name}": _field(d, name) for name in DETECTION_STRINGS} | (more or {}))
 
 
 def detection_complete(d: Column) -> Column:
@@ -149,14 +154,14 @@ def decode_sightings(raw: DataFrame) -> DataFrame:
     """
     p = _parsed_sightings(raw)
     d = F.col("_d")
-    return (p.where(F.col("key").isNotNull() & detection_complete(d) & detection_strings_ok("$."))
+    return (p.where(F.col("key").isNotNull() & detection_complete(d) & detection_strings_ok(d))
             .select("key", "seq", "arrived", *_detection_columns(d)))
 
 
 def reject_sightings(raw: DataFrame) -> DataFrame:
     """Raw sighting rows that fail decoding, with a ``reason`` column."""
     p = _parsed_sightings(raw)
-    reason = _reason(F.col("key"), F.col("value"), detection_complete(F.col("_d")) & detection_strings_ok("$."))
+    reason = _reason(F.col("key"), F.col("value"), detection_complete(F.col("_d")) & detection_strings_ok(F.col("_d")))
     return p.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_d")
 
 
@@ -172,7 +177,7 @@ def _parsed_positions(raw: DataFrame) -> DataFrame:
 
 def _position_fields_ok(r: Column) -> Column:
     return (detection_complete(r["deviceDetectedEvent"]) & F.coalesce(r["position"].isNotNull(), F.lit(False))
-            & detection_strings_ok("$.deviceDetectedEvent.", "$.position"))
+            & detection_strings_ok(r["deviceDetectedEvent"], "$.deviceDetectedEvent", {"$.position": r["position"]}))
 
 
 def decode_positions(raw: DataFrame) -> DataFrame:
@@ -204,7 +209,7 @@ def _parsed_signups(raw: DataFrame) -> DataFrame:
 
 
 def _signup_ok(u: Column) -> Column:
-    return F.coalesce(u["username"].isNotNull(), F.lit(False)) & sent_as_strings(F.col("value"), ["$.username"])
+    return F.coalesce(u["username"].isNotNull(), F.lit(False)) & sent_as_strings(F.col("value"), {"$.username": u["username"]})
 
 
 def decode_signups(raw: DataFrame) -> DataFrame:

@@ -224,6 +224,19 @@ def test_signups_are_read_strictly(spark, payload, reason):
     assert decode_signups(raw).count() == (reason is None)
 
 
+@pytest.mark.parametrize("rest", ["]}", "]", "}", ",{}", "],\"a\":[", " {}", ",", ":1", "\u00a0"])
+def test_an_object_with_something_after_it_is_rejected_in_every_topic(spark, rest):
+    payloads = [detection(), {"deviceDetectedEvent": detection(), "position": "IN"}, {"id": "x"}, {"username": "x"}]
+    readers = [(decode_sightings, reject_sightings), (decode_positions, reject_positions),
+               (decode_settings, reject_settings), (decode_signups, reject_signups)]
+    for payload, (decode, reject) in zip(payloads, readers):
+        raw = rows(spark, [("k", payload, 1, 0)])
+        assert decode(raw).count() == 1
+        raw = raw.withColumn("value", F.concat("value", F.lit(rest)))
+        assert decode(raw).count() == 0
+        assert [r.reason for r in reject(raw).collect()] == ["malformed"]
+
+
 def test_settings_that_arrive_out_of_order_never_overlap(spark):
     rows = [("s", i, f"2024-03-0{day} 00:00:00", False) for i, day in enumerate([2, 5, 3, 6])]
     log = spark.createDataFrame(rows, "key string, seq long, arrived string, deleted boolean").withColumn(
