@@ -2,19 +2,19 @@
 
 A profile holds the first and last sighting time, the number of sightings and
 the number of distinct sensors and days.  Distinct counts do not merge from
-counts alone, so the stored form keeps the distinct (key, sensor) and
-(key, day) pairs as their own tables; a key seen at every sensor adds many
-rows there, never one oversized row.
+counts alone, so the stored form keeps a row per (key, sensor, day) with the first
+and last sighting time and the number of sightings; a key seen at every sensor adds
+many rows, never one oversized row.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from footfall.functions.timebuckets import epoch_day
+from footfall.operators.tables import StoredTable
 
 PROFILE_COLUMNS = ["key", "first_seen", "last_seen", "sightings", "sensors", "days"]
 
@@ -29,52 +29,34 @@ def device_profile(sightings: DataFrame) -> DataFrame:
                  F.count_distinct(epoch_day("seenEpoch")).alias("days")))
 
 
-@dataclass
-class ProfileState:
-    """Stored, mergeable form of the device profiles."""
-
-    scalars: DataFrame   # key, first_seen, last_seen, sightings
-    sensors: DataFrame   # key, sensorName (distinct)
-    days: DataFrame      # key, day (distinct)
-
-    def profile(self) -> DataFrame:
-        sensors = self.sensors.groupBy("key").agg(F.count(F.lit(1)).alias("sensors"))
-        days = self.days.groupBy("key").agg(F.count(F.lit(1)).alias("days"))
-        return (self.scalars.join(sensors, "key").join(days, "key")
-                .select(*PROFILE_COLUMNS))
+PROFILE_ROW = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("sensorName", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("first_seen", T.IntegerType()),
+    T.StructField("last_seen", T.IntegerType()),
+    T.StructField("sightings", T.LongType()),
+])
 
 
-def profile_state(sightings: DataFrame) -> ProfileState:
-    """The stored form of the profiles of ``sightings`` (one row per record)."""
-    scalars = (sightings.groupBy("key")
-               .agg(F.min("seenEpoch").alias("first_seen"),
-                    F.max("seenEpoch").alias("last_seen"),
-                    F.count(F.lit(1)).alias("sightings")))
-    sensors = sightings.select("key", "sensorName").distinct()
-    days = sightings.select("key", epoch_day("seenEpoch").alias("day")).distinct()
-    return ProfileState(scalars, sensors, days)
+def profile_rows(sightings: DataFrame) -> DataFrame:
+    """The stored form of ``sightings`` (one row per record), not yet reduced."""
+    return sightings.select("key", "sensorName", epoch_day("seenEpoch").alias("day"), F.col("seenEpoch").alias("first_seen"),
+                            F.col("seenEpoch").alias("last_seen"), F.lit(1).cast("long").alias("sightings"))
 
 
-def union_states(states: list[ProfileState]) -> ProfileState:
-    """All rows of several profile states, not yet reduced."""
-    first, *rest = states
-    scalars, sensors, days = first.scalars, first.sensors, first.days
-    for st in rest:
-        scalars = scalars.unionByName(st.scalars)
-        sensors = sensors.unionByName(st.sensors)
-        days = days.unionByName(st.days)
-    return ProfileState(scalars, sensors, days)
+def _totals() -> list:
+    return [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+            F.sum("sightings").alias("sightings")]
 
 
-def reduce_state(state: ProfileState) -> ProfileState:
-    """One scalar row per key (minimum, maximum and sum) and distinct pairs."""
-    scalars = (state.scalars.groupBy("key")
-               .agg(F.min("first_seen").alias("first_seen"),
-                    F.max("last_seen").alias("last_seen"),
-                    F.sum("sightings").cast("long").alias("sightings")))
-    return ProfileState(scalars, state.sensors.distinct(), state.days.distinct())
+def profile_table(path: str, compact_every: int = 100) -> StoredTable:
+    """Device profiles as a stored table to which new sightings are added."""
+    return StoredTable(path, PROFILE_ROW, lambda rows: rows.groupBy("key", "sensorName", "day").agg(*_totals()), compact_every)
 
 
-def merge_profiles(old: ProfileState, new: ProfileState) -> ProfileState:
-    """Merge two profile states: minimum, maximum and sum of the scalars, union of the pairs."""
-    return reduce_state(union_states([old, new]))
+def profiles_of(stored: DataFrame) -> DataFrame:
+    """One profile per device from the rows of a profile table."""
+    return (stored.groupBy("key").agg(*_totals(), F.count_distinct("sensorName").alias("sensors"),
+                                      F.count_distinct("day").alias("days"))
+            .select(*PROFILE_COLUMNS))

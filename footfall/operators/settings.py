@@ -10,13 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from footfall.functions.joins import broadcast_if_small
 from footfall.functions.zones import classify
+from footfall.operators.tables import StoredTable
 from footfall.schemas import DEFAULT_SETTING, EDGE_FIELDS, SETTING_FIELDS
 
 SETTING_COLUMNS = list(SETTING_FIELDS)
 
+# Decoded settings records as they are stored.
+SETTING_RECORD = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("arrived", T.TimestampType()),
+    T.StructField("deleted", T.BooleanType()),
+    *[T.StructField(name, T.IntegerType() if name in EDGE_FIELDS else T.StringType()) for name in SETTING_FIELDS],
+])
+
 
 def last_record_per_key(decoded_settings: DataFrame) -> DataFrame:
     """The valid record with the largest seq per key, deletions included.
@@ -32,6 +43,16 @@ def last_record_per_key(decoded_settings: DataFrame) -> DataFrame:
             .select("key", "r.*"))
 
 
+def current_settings_table(path: str) -> StoredTable:
+    """The last record per key, deletions included, so that no older record brings a deleted key back."""
+    return StoredTable(path, SETTING_RECORD, last_record_per_key)
+
+
+def settings_log_table(path: str) -> StoredTable:
+    """All valid records of the log, typed, each once."""
+    return StoredTable(path, SETTING_RECORD, lambda rows: rows.dropDuplicates(["key", "seq"]))
+
+
 def settings_latest(decoded_settings: DataFrame) -> DataFrame:
     """One live setting per sensor key after all updates and deletions.
 

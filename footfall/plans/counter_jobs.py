@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions.timebuckets import epoch_window_start
 from footfall.operators.counters import count_history, first_record_per_key
-from footfall.operators.profiles import device_profile as profile_of
+from footfall.operators.profiles import profile_rows, profile_table, profiles_of
 from footfall.operators.sensors import daily_rssi_drift
+from footfall.operators.tables import add_new_records
 from footfall.operators.windows import presence_counts_per_window, unique_devices_per_window
 from footfall.plans import inputs
-from footfall.sources.topics import one_per_seq
+from footfall.schemas import SIGHTINGS
+from footfall.session import job_folder
+from footfall.sources.decode import decode_sightings
+from footfall.sources.topics import one_per_seq, read_topic, topic_path
 
 
 def first_seen_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,10 +72,14 @@ def minute_presence_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def device_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per device: first and last sighting, sightings, distinct sensors and days."""
-    s = one_per_seq(inputs.sightings(spark, tables_dir).select("key", "seq", "sensorName",
-                                                                "seenEpoch"))
-    return profile_of(s)
+    """Per device: first and last sighting, sightings, distinct sensors and days.
+
+    The profiles are kept between runs; each run merges the sightings that are new.
+    """
+    table = profile_table(job_folder(spark, "device_profile", topic_path(tables_dir, SIGHTINGS)))
+    add_new_records(spark, table, read_topic(spark, tables_dir, SIGHTINGS), lambda raw: profile_rows(
+        one_per_seq(decode_sightings(raw).select("key", "seq", "sensorName", "seenEpoch"))))
+    return profiles_of(table.rows(spark))
 
 
 def rssi_profile_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:

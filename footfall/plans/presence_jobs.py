@@ -16,11 +16,14 @@ from footfall.operators.counters import distinct_key_count
 from footfall.operators.moves import flows, moves
 from footfall.operators.presence import classify_asof, presence_positions
 from footfall.operators.settings import enrich_with_latest, with_position
-from footfall.operators.tables import latest_position_per_key
+from footfall.operators.tables import add_new_records, latest_position_table
 from footfall.operators.visits import daily_dwell, dwell_per_spot, peak_occupancy, visits
 from footfall.operators.windows import presence_counts_per_window
 from footfall.plans import inputs
-from footfall.sources.topics import one_per_seq
+from footfall.schemas import SIGHTINGS
+from footfall.session import job_folder
+from footfall.sources import decode
+from footfall.sources.topics import one_per_seq, read_topic, topic_path
 
 
 def positions_of(spark: SparkSession, tables_dir: str, distinct_seq: bool = True) -> DataFrame:
@@ -76,8 +79,14 @@ def distinct_devices_any_range(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def latest_device_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each device's most recently arrived in-range position (largest seq)."""
-    return latest_position_per_key(positions_of(spark, tables_dir, distinct_seq=False))
+    """Each device's most recently arrived in-range position (largest seq).
+
+    The positions are kept between runs; each run merges the sightings that are new.
+    """
+    table = latest_position_table(job_folder(spark, "latest_device_position", topic_path(tables_dir, SIGHTINGS)))
+    add_new_records(spark, table, read_topic(spark, tables_dir, SIGHTINGS), lambda raw: presence_positions(
+        decode.decode_sightings(raw), inputs.history(spark, tables_dir), distinct_seq=False))
+    return table.rows(spark)
 
 
 def device_visit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

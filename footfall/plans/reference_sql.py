@@ -303,6 +303,18 @@ DAILY_PRESENCE_COUNTS = _presence_per_window(86400)
 HOURLY_PRESENCE_COUNTS = _presence_per_window(3600)
 MINUTE_PRESENCE_COUNTS = _presence_per_window(60)
 
+# An hour is published ten minutes after its end, from the records that had arrived by then.
+LATE_PRESENCE_CORRECTIONS = DECODED_TOPICS + f""",
+device_hours AS (
+  SELECT {_window('seenEpoch', 3600)} AS window_start, key, max({_code('position')}) AS code,
+         max({_code('position')}) FILTER (WHERE epoch_us(arrived) < (seenEpoch // 3600 * 3600 + 4200) * 1000000) AS in_time
+  FROM position_rows GROUP BY 1, 2)
+SELECT window_start, {_name('code')} AS position, sum(published)::BIGINT AS published,
+       (sum(devices) - sum(published))::BIGINT AS correction, sum(devices)::BIGINT AS devices
+FROM (SELECT window_start, code, 0 AS published, 1 AS devices FROM device_hours
+      UNION ALL SELECT window_start, in_time, 1, 0 FROM device_hours WHERE in_time IS NOT NULL)
+GROUP BY window_start, code"""
+
 DEVICE_PROFILE = DECODED_TOPICS + f"""
 SELECT key, min(seenEpoch) AS first_seen, max(seenEpoch) AS last_seen, count(*) AS sightings,
        count(DISTINCT sensorName) AS sensors, count(DISTINCT {_day('seenEpoch')}) AS days
@@ -413,6 +425,14 @@ rejects AS (
 
 REJECT_BAD_RECORDS = REJECTS + "SELECT topic, seq, key, reason FROM rejects"
 
+LOAD_DAILY_TABLES = REJECTS + """,
+landed AS (SELECT 'sightings' AS topic, seq, arrived FROM sightings
+           UNION ALL SELECT 'device_positions', seq, arrived FROM device_positions)
+SELECT topic, CAST(make_timestamp(epoch_us(arrived)) AS DATE) AS arrival_day, count(*) AS landed,
+       count(*) - count(DISTINCT seq) AS copies, count(DISTINCT seq) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       count(DISTINCT seq) FILTER (WHERE reason IS NULL) AS stored
+FROM landed LEFT JOIN rejects USING (topic, seq) GROUP BY 1, 2"""
+
 REJECT_SUMMARY = REJECTS + """
 SELECT topic, reason, count(*) AS records FROM rejects GROUP BY topic, reason"""
 

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from footfall.operators.presence import classify_asof
 from footfall.operators.sensors import daily_settings_impact
 from footfall.operators.settings import (
-    SETTING_COLUMNS, enrich_with_latest, settings_history as history_of,
+    SETTING_COLUMNS, current_settings_table, enrich_with_latest, settings_history as history_of,
     settings_latest as latest_of, unordered_edges, with_position,
 )
+from footfall.operators.tables import add_new_records
 from footfall.plans import inputs
 from footfall.schemas import SETTINGS
-from footfall.sources.decode import reject_settings
-from footfall.session import run_folder
+from footfall.sources.decode import decode_settings, reject_settings
+from footfall.session import job_folder, run_folder
 from footfall.sources.sinks import write_quarantine
-from footfall.sources.topics import one_per_seq, read_topic
+from footfall.sources.topics import one_per_seq, read_topic, topic_path
 
 
 def settings_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,8 +31,13 @@ def settings_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def settings_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current settings table: one live setting per sensor key."""
-    return latest_of(inputs.settings_log(spark, tables_dir))
+    """The current settings table: one live setting per sensor key.
+
+    The table is kept between runs; each run merges the log records that are new.
+    """
+    table = current_settings_table(job_folder(spark, "settings_latest", topic_path(tables_dir, SETTINGS)))
+    add_new_records(spark, table, read_topic(spark, tables_dir, SETTINGS), decode_settings)
+    return latest_of(table.rows(spark))
 
 
 def settings_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ local session with no such setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -39,3 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/footfall/{job}/{uuid.uuid4().hex}"
+
+
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which ``job`` keeps its tables and progress for one input, the same in every run."""
+    name = hashlib.sha256(source.encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/footfall/{job}/{name}"

@@ -1,86 +1,33 @@
-"""Stored tables kept current from a stream: settings, device profiles, latest positions.
+"""Stored tables kept current from a stream: settings and device profiles.
 
-Each micro-batch is committed under its batch id, so a replayed batch is
-skipped and a restart resumes from the checkpoint's progress.  The settings
-table is small and is rewritten whole each batch; the device-profile table
-grows with the devices, so each batch writes only a delta and compacted bases
-are written now and then.
+Each micro-batch adds what its own records say, under its batch id, so a replayed
+batch is applied once and a restart resumes from the checkpoint's progress.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.profiles import ProfileState, profile_state, reduce_state
-from footfall.operators.settings import SETTING_COLUMNS, last_record_per_key
-from footfall.operators.tables import commit, committed_paths, current_version, read_current
+from footfall.operators.profiles import profile_rows, profile_table, profiles_of
+from footfall.operators.seen import seen_table, seqs_of, unseen
+from footfall.operators.settings import current_settings_table, settings_latest
+from footfall.operators.tables import claim, commit
 from footfall.sources.decode import decode_settings, decode_sightings, reject_settings, reject_sightings
 from footfall.sources.topics import one_per_seq
-from footfall.streaming.runner import start, use_rocksdb_state
-
-SETTING_STATE_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("arrived", T.TimestampType()),
-    T.StructField("deleted", T.BooleanType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("spot", T.StringType()),
-    T.StructField("sensorId", T.StringType()),
-    T.StructField("location", T.StringType()),
-    T.StructField("inEdge", T.IntegerType()),
-    T.StructField("limitEdge", T.IntegerType()),
-    T.StructField("outEdge", T.IntegerType()),
-])
-
-# The three parts of a profile state in one table, told apart by ``part``.
-PROFILE_STATE_SCHEMA = T.StructType([
-    T.StructField("part", T.StringType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("first_seen", T.IntegerType()),
-    T.StructField("last_seen", T.IntegerType()),
-    T.StructField("sightings", T.LongType()),
-    T.StructField("sensorName", T.StringType()),
-    T.StructField("day", T.DateType()),
-])
-
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("arrived", T.TimestampType()),
-    T.StructField("reason", T.StringType()),
-])
-
-
-# ---------------------------------------------------------------- settings
-
-def merge_settings(stored: DataFrame, decoded_batch: DataFrame) -> DataFrame:
-    """Fold new settings records into the stored state (deletions kept as tombstones).
-
-    A record never overrides one with a larger seq, and a tombstone stops an
-    older record from bringing a deleted key back.
-    """
-    cols = ["key", "seq", "arrived", "deleted"] + SETTING_COLUMNS
-    return last_record_per_key(stored.select(*cols).unionByName(decoded_batch.select(*cols)))
-
-
-def live_settings(state: DataFrame) -> DataFrame:
-    """The current settings table from the stored state."""
-    return state.where(~F.col("deleted")).select("key", "seq", "arrived", *SETTING_COLUMNS)
+from footfall.streaming.runner import start
 
 
 def start_settings_table(spark: SparkSession, raw_stream: DataFrame, table: str,
                          quarantine: str, checkpoint: str, available_now: bool = False,
                          trigger: str = "1 second") -> StreamingQuery:
     """Keep the current-settings table at ``table`` up to date from the settings log."""
+    stored = current_settings_table(table)
+    claim(spark, checkpoint, table, quarantine)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        stored = read_current(spark, table, SETTING_STATE_SCHEMA)
-        commit(spark, table, batch_id, merge_settings(stored, decode_settings(batch)))
+        stored.add(spark, batch_id, decode_settings(batch))
         commit(spark, quarantine, batch_id, one_per_seq(reject_settings(batch))
                .select("key", "value", "seq", "arrived", "reason"))
         batch.unpersist()
@@ -89,104 +36,33 @@ def start_settings_table(spark: SparkSession, raw_stream: DataFrame, table: str,
 
 
 def current_settings(spark: SparkSession, table: str) -> DataFrame:
-    return live_settings(read_current(spark, table, SETTING_STATE_SCHEMA))
-
-
-# ---------------------------------------------------------------- device profiles
-
-def _state_to_table(state: ProfileState) -> DataFrame:
-    null = {f.name: F.lit(None).cast(f.dataType) for f in PROFILE_STATE_SCHEMA.fields}
-
-    def shaped(df: DataFrame, part: str) -> DataFrame:
-        cols = [F.lit(part).alias("part")]
-        for f in PROFILE_STATE_SCHEMA.fields[1:]:
-            cols.append(F.col(f.name).cast(f.dataType) if f.name in df.columns
-                        else null[f.name].alias(f.name))
-        return df.select(*cols)
-
-    return (shaped(state.scalars, "scalars").unionByName(shaped(state.sensors, "sensors"))
-            .unionByName(shaped(state.days, "days")))
-
-
-def _table_to_state(table: DataFrame) -> ProfileState:
-    part = F.col("part")
-    return ProfileState(
-        table.where(part == "scalars").select("key", "first_seen", "last_seen", "sightings"),
-        table.where(part == "sensors").select("key", "sensorName"),
-        table.where(part == "days").select("key", "day"))
-
-
-# A compacted base of the profile table is written every this many batches.
-PROFILE_COMPACT_EVERY = 100
-
-
-def _profile_parts(table: str) -> tuple[str, str]:
-    return f"{table.rstrip('/')}/deltas", f"{table.rstrip('/')}/bases"
-
-
-def stored_profile_state(spark: SparkSession, table: str,
-                         upto: int | None = None) -> ProfileState:
-    """The profile state as of batch ``upto`` (the latest when None), reduced per key.
-
-    It is the latest compacted base at or before ``upto`` merged with the
-    per-batch deltas committed after that base.
-    """
-    deltas_root, bases_root = _profile_parts(table)
-
-    def within(versions: dict[int, str]) -> dict[int, str]:
-        return {v: p for v, p in versions.items() if upto is None or v <= upto}
-
-    bases = within(committed_paths(spark, bases_root))
-    base_version = max(bases, default=-1)
-    paths = [bases[base_version]] if bases else []
-    paths += [p for v, p in sorted(within(committed_paths(spark, deltas_root)).items())
-              if v > base_version]
-    if not paths:
-        return _table_to_state(spark.createDataFrame([], PROFILE_STATE_SCHEMA))
-    stored = spark.read.schema(PROFILE_STATE_SCHEMA).parquet(*paths)
-    return reduce_state(_table_to_state(stored))
+    """The current settings as of the latest committed batch."""
+    return settings_latest(current_settings_table(table).rows(spark))
 
 
 def start_profile_table(spark: SparkSession, raw_stream: DataFrame, table: str,
                         quarantine: str, checkpoint: str, available_now: bool = False,
-                        trigger: str = "1 second",
-                        compact_every: int = PROFILE_COMPACT_EVERY) -> StreamingQuery:
+                        trigger: str = "1 second", compact_every: int = 100) -> StreamingQuery:
     """Keep the device-profile table at ``table`` current from the sightings stream.
 
-    Landing copies share a seq and are removed exactly by a streaming
-    de-duplication on seq without a watermark, so no record is ever dropped
-    as late, whatever order files arrive in; its state holds one small entry
-    per record id, kept in RocksDB on disk.
-
-    Each micro-batch writes only the profile state of its own records, as a
-    delta committed under its batch id, so a batch costs work in proportion
-    to its size, not to the table.  Every ``compact_every`` batches the latest
-    base and the deltas after it are merged into a new base, which bounds
-    what readers merge.  Both are committed by batch id, so a replayed batch
-    is applied once.
+    Landing copies are left out exactly, whatever order files arrive in and however
+    late: the query remembers a bit per record beside its checkpoint.
     """
-    use_rocksdb_state(spark)
-    deltas_root, bases_root = _profile_parts(table)
-    unique = raw_stream.dropDuplicates(["seq"])
+    stored, seen = profile_table(table, compact_every), seen_table(f"{checkpoint.rstrip('/')}-seen")
+    claim(spark, checkpoint, table, quarantine, seen.path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rows = decode_sightings(batch).select("key", "seq", "sensorName", "seenEpoch")
-        commit(spark, deltas_root, batch_id, _state_to_table(profile_state(rows)))
-        if batch_id % compact_every == compact_every - 1:
-            commit(spark, bases_root, batch_id,
-                   _state_to_table(stored_profile_state(spark, table, upto=batch_id)))
+        # Only earlier batches count as seen, so a batch that is run again finds its records.
+        batch = one_per_seq(unseen(spark, seen, batch, upto=batch_id - 1)).persist()
+        stored.add(spark, batch_id, profile_rows(decode_sightings(batch).select("key", "seq", "sensorName", "seenEpoch")))
         commit(spark, quarantine, batch_id, reject_sightings(batch)
                .select("key", "value", "seq", "arrived", "reason"))
+        seen.add(spark, batch_id, seqs_of(batch))
         batch.unpersist()
 
-    return start(unique.writeStream.foreachBatch(merge), checkpoint, trigger, available_now)
+    return start(raw_stream.writeStream.foreachBatch(merge), checkpoint, trigger, available_now)
 
 
 def current_profiles(spark: SparkSession, table: str) -> DataFrame:
     """The device-profile table as of the latest committed batch."""
-    return stored_profile_state(spark, table).profile()
-
-
-def table_version(spark: SparkSession, table: str) -> int:
-    return current_version(spark, table)
+    return profiles_of(profile_table(table).rows(spark))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from footfall.plans import counter_jobs as C
+from footfall.plans import daily_tables as D
 from footfall.plans import presence_jobs as P
 from footfall.plans import quality_jobs as Q
 from footfall.plans import reference_sql as R
 from footfall.plans import settings_jobs as S
+from footfall.plans import stream_jobs as T
 from tests.compare import assert_same
 
 CASES = [
@@ -73,6 +75,8 @@ CASES = [
     (Q.device_key_anomalies, R.DEVICE_KEY_ANOMALIES),
     (Q.signup_key_mismatch, R.SIGNUP_KEY_MISMATCH),
     (Q.arrival_lag_profile, R.ARRIVAL_LAG_PROFILE),
+    (D.load_daily_tables, R.LOAD_DAILY_TABLES),
+    (T.late_presence_corrections_stream, R.LATE_PRESENCE_CORRECTIONS),
 ]
 
 

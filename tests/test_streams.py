@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -174,27 +175,28 @@ def test_windowed_unique_device_streams_equal_batch(spark, odd):
         assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
 
 
-def test_a_clock_that_runs_ahead_does_not_close_windows(spark):
-    # Made-up records, one file a batch: an honest one, one dated a year ahead, more honest
-    # ones, one two days on that closes the first day, and one too late for it.
-    day = 86_400
+@pytest.mark.parametrize("width, delay, ahead", [("1 day", "2 days", 365 * 86_400), ("1 day", "2 days", 20 * 3600),
+                                                 ("1 hour", "6 hours", 20 * 3600), ("1 hour", "6 hours", 1200),
+                                                 ("1 minute", "10 minutes", 20 * 3600), ("1 minute", "10 minutes", 1200)])
+def test_a_clock_that_runs_ahead_does_not_close_windows(spark, width, delay, ahead):
+    # Made-up records, one file a batch: an honest one, one from a clock that runs ahead, and
+    # more honest ones that arrive after it.
     base = tempfile.mkdtemp(prefix="run-clocks-")
-    rows = [("a", 0, 0), ("x", 0, 365 * day), ("b", 60, 60), ("c", 90, 90), ("d", 4 * day, 4 * day), ("e", 5 * day, 100),
-            ("f", 5 * day, 5 * day)]
     schema = "key string, seq long, arrived timestamp, sensorName string, seenEpoch int"
     out = {}
-    for seq, (key, arrived, seen) in enumerate(rows):
+    for seq, (key, arrived, seen) in enumerate([("a", 0, 0), ("x", 5, 5 + ahead), ("b", 20, 20), ("c", 40, 30)]):
         one = spark.createDataFrame([(key, seq, arrived, "s", seen)], "key string, seq long, at long, sensorName string, seenEpoch int")
         one.select("key", "seq", F.timestamp_seconds("at").alias("arrived"), "sensorName", "seenEpoch").coalesce(1).write.mode(
             "append").parquet(f"{base}/in")
-        decoded = spark.readStream.schema(schema).parquet(f"{base}/in")
-        query = run_to_end(start(
-            live_unique_devices(decoded).select(F.unix_seconds("window_start").alias("start"), "devices").writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: out.update({r.start: r.devices for r in batch.collect()})),
-            f"{base}/checkpoint", available_now=True))
-    assert out == {0: 3, 4 * day: 1, 5 * day: 1}
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 5
-    assert [r.key for r in dated_ahead(spark.read.schema(schema).parquet(f"{base}/in")).collect()] == ["x"]
+    decoded = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{base}/in")
+    query = run_to_end(start(
+        live_unique_devices(decoded, width, delay).select(F.unix_seconds("window_start").alias("start"), "devices").writeStream
+        .outputMode("update").foreachBatch(lambda batch, _: out.update({r.start: r.devices for r in batch.collect()})),
+        f"{base}/checkpoint", available_now=True))
+    assert out.pop(0) == (4 if (5 + ahead) // 3600 == 0 and width == "1 hour" or ahead < 80_000 and width == "1 day" else 3)
+    left_out = [r.key for r in dated_ahead(spark.read.schema(schema).parquet(f"{base}/in"), delay).collect()]
+    assert (left_out == ["x"]) == (ahead > {"1 day": 86_400, "1 hour": 10_800, "1 minute": 300}[width])
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
 
 
 def test_minute_presence_stream_emits_closed_windows_as_batch(spark, odd):
