@@ -307,7 +307,7 @@ MINUTE_PRESENCE_COUNTS = _presence_per_window(60)
 LATE_PRESENCE_CORRECTIONS = DECODED_TOPICS + f""",
 device_hours AS (
   SELECT {_window('seenEpoch', 3600)} AS window_start, key, max({_code('position')}) AS code,
-         max({_code('position')}) FILTER (WHERE epoch_us(arrived) < (seenEpoch // 3600 * 3600 + 4200) * 1000000) AS in_time
+         max({_code('position')}) FILTER (WHERE epoch_us(arrived) < (seenEpoch::BIGINT // 3600 * 3600 + 4200) * 1000000) AS in_time
   FROM position_rows GROUP BY 1, 2)
 SELECT window_start, {_name('code')} AS position, sum(published)::BIGINT AS published,
        (sum(devices) - sum(published))::BIGINT AS correction, sum(devices)::BIGINT AS devices
