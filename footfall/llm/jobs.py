@@ -17,7 +17,6 @@ from footfall.llm import (
     domain_scores, exact_copies, language, licenses, merge_pieces, mixing, near_copies, repeated_passages, repetition, token_counts, warc,
     whitening,
 )
-from footfall.llm.textarrays import packed_texts, unpacked_texts
 from footfall.session import run_folder
 
 MAX_TOKENS = 1024
@@ -94,11 +93,8 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much every document reads like those labelled as good, against the corpus as a whole."""
-    docs = documents(spark, tables_dir)
-    good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select("doc_id")
-    # Labels grow with the documents, so they are never broadcast; texts move to them compressed.
-    chosen = packed_texts(docs).join(good.hint("merge"), "doc_id", "left_semi")
-    return domain_scores.domain_scores(docs, unpacked_texts(chosen))
+    good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1")
+    return domain_scores.domain_scores(documents(spark, tables_dir), good)
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,11 +60,6 @@ def unpacked(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iterato
             yield part.set_column(part.schema.get_field_index("packed"), "text", texts)
 
 
-def unpacked_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` again, from the result of ``packed_texts``."""
-    return docs.select("doc_id", "packed").mapInArrow(unpacked, "doc_id long, text string")
-
-
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and each text's bounds in them; null counts as empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())

@@ -57,16 +57,29 @@ def test_repeated_passages_of_stored_documents(spark, odd):
     assert without_repeats(docs.where("false")).count() == 0
 
 
-def test_scores_tell_held_out_texts_of_the_target_kind(spark, sf001):
+def pairs_won(rows) -> float:
+    """The share of pairs in which a text that should score lower does."""
+    low, high = ([r.score for r in rows if r.wanted == side] for side in (True, False))
+    return sum(a < b for a in low for b in high) / (len(low) * len(high))
+
+
+def test_scores_tell_texts_of_the_target_kind(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("text is not null")
-    # Without copies: a held-out text must not be known from its copy.
-    docs = docs.join(near_copies(docs, similar=10).where("kept").select("doc_id"), "doc_id", "left_semi").cache()
     target = docs.where("lang = 'de' and doc_id % 2 = 0")
-    rows = domain_scores(docs, target).join(docs, "doc_id").where("doc_id % 2 = 1 and n_words > 30").select("score", "lang").collect()
-    german = [r.score for r in rows if r.lang == "de"]
-    others = [r.score for r in rows if r.lang != "de"]
-    below = sum(g < o for g in german for o in others) / (len(german) * len(others))
-    assert below > 0.95
+    # All texts are learned from; those with copies are left out of the measurement, since both models know a copy.
+    alone = near_copies(docs, similar=10).groupBy("component_id").agg(F.count("*").alias("n")).where("n = 1")
+    rows = domain_scores(docs, target).join(docs, "doc_id").where("n_words > 30").join(
+        alone.select(F.col("component_id").alias("doc_id")), "doc_id", "left_semi")
+    assert pairs_won(rows.where("doc_id % 2 = 1").select("score", F.expr("lang <=> 'de'").alias("wanted")).collect()) > 0.95
+
+
+def test_a_target_chosen_by_chance_scores_like_the_rest(spark):
+    # Each text has words of its own, which a model that learned from the text would know it by.
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(rng.choice([300, 10**7]))}" for _ in range(200)) for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = domain_scores(docs, docs.where("xxhash64(doc_id) % 2 = 0")).select("score", F.expr("xxhash64(doc_id) % 2 = 0").alias("wanted"))
+    assert 0.4 < pairs_won(rows.collect()) < 0.6
 
 
 def test_scores_equal_a_count_of_every_word_and_pair(spark, monkeypatch):
@@ -87,7 +100,7 @@ def test_scores_equal_a_count_of_every_word_and_pair(spark, monkeypatch):
         one, two = (Counter(m) for m in own)
         total, sum_ = model[0].total(), 0.0
         for before, word in zip([None, *words], words):
-            chance = (model[0][word] - one[word] + 1) / (total + size)
+            chance = (model[0][word] - one[word] + 1) / (total - one.total() + size)
             if before is not None:
                 n = model[0][before] - one[before]
                 chance = (min(model[1][before, word] - two[before, word], n) + 8 * chance) / (n + 8)
@@ -99,8 +112,9 @@ def test_scores_equal_a_count_of_every_word_and_pair(spark, monkeypatch):
     for row in rows:
         words = texts[row.doc_id].split()
         assert row.n_words == len(words)
-        assert row.target_loss == pytest.approx(loss(words, wanted, ((), ())))
-        assert row.background_loss == pytest.approx(loss(words, everything, counts([texts[row.doc_id]])))
+        own = counts([texts[row.doc_id]])
+        assert row.target_loss == pytest.approx(loss(words, wanted, own if row.doc_id % 5 == 0 else ((), ())))
+        assert row.background_loss == pytest.approx(loss(words, everything, own))
 
 
 def test_scores_of_odd_texts(spark):
