@@ -148,29 +148,30 @@ def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
         F.sum("vocabulary"), F.sum("target_words"), F.sum("corpus_words")).first())
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, known = rows.select(["doc_id", "packed"]), np.zeros(0, _U64)
-        for part in unpacked(rows.to_batches()):
-            word, pair, begins, _ = keys(part["text"])
-            known = np.union1d(known, np.concatenate([word, pair[~begins]]))
+        parts = []
+        for part in unpacked(rows.select(["doc_id", "packed"]).to_batches()):
+            word, pair, begins, n = keys(part["text"])
+            # A text's first word ends no pair; its own key stands in and is not used.
+            distinct, of = np.unique(np.concatenate([word, np.where(begins, word, pair)]), return_inverse=True)
+            parts.append((part["doc_id"], distinct, of.astype(np.int32), begins, n))
+        known = np.unique(np.concatenate([distinct for _, distinct, *_ in parts]))
         chosen = answers["doc_id"].combine_chunks().drop_null()
         answers = answers.filter(pc.is_valid(answers["range"])).sort_by("range")
         models = [np.concatenate([np.zeros(0, np.int64), *(numbers_of(a).astype(np.int64) for a in answers[name].to_pylist())])
                   for name in ("target", "corpus")]
         out = []
-        for part in unpacked(rows.to_batches()):
-            word, pair, begins, n = keys(part["text"])
+        for doc_id, distinct, of, begins, n in parts:
             text = np.repeat(np.arange(len(n)), n)
-            # A text's first word ends no pair; its own key stands in and is not used.
-            word, pair = np.searchsorted(known, word), np.searchsorted(known, np.where(begins, word, pair))
+            word, pair = np.searchsorted(known, distinct)[of].reshape(2, -1)
             own, own_pair = counts_within(text, word), counts_within(text, pair)
-            learned = pc.is_in(part["doc_id"], chosen).to_numpy(zero_copy_only=False)
+            learned = pc.is_in(doc_id, chosen).to_numpy(zero_copy_only=False)
             means = []
             for model, total, known_text in zip(models, totals, (learned, np.ones(len(n), bool))):
                 left_out = known_text[text]
                 loss = losses(model[word] - own * left_out, np.maximum(model[pair] - own_pair * left_out, 0),
                               (total - n * known_text)[text], vocabulary, begins)
                 means.append(pa.array(np.bincount(text, loss, len(n)) / np.maximum(n, 1), mask=n == 0))
-            out.append(pa.table([part["doc_id"], pa.array(n, pa.int64()), *means], ["doc_id", "n_words", "target_loss", "background_loss"]))
+            out.append(pa.table([doc_id, pa.array(n, pa.int64()), *means], ["doc_id", "n_words", "target_loss", "background_loss"]))
         return pa.concat_tables(out)
 
     answers = counts.where(F.col("group") != SUMS).select("group", "range", "target", "corpus", F.lit(None).cast("long").alias("doc_id"))
