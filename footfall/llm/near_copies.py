@@ -162,12 +162,14 @@ def left_apart(state: DataFrame, bands: DataFrame, block_size: int) -> DataFrame
     single bands where a family has more than ``BANDS`` blocks of others.
     """
     half = max(1, block_size // 2)
-    labels = state.select("family", "member", "label").join(counted(state, "family").select("family", "n_others"), "family")
+    # Counts of families and groups are few and stored, so that joins on them can leave the members in place.
+    sizes = stored(counted(state, "family").select("family", "n_others"), "near_copies")
+    labels = state.select("family", "member", "label").join(sizes, "family")
     few = F.col("n_others") <= BANDS * half
     found = labels.where(few).select(F.col("family").alias("group"), "member", "label").union(
         bands.join(labels.where(~few), "member").select(F.col("band").alias("group"), "member", "label"))
-    groups = counted(found, "group").where("n_others > 0").select(
-        "group", "main", F.ceil(F.col("n_others") / half).alias("others"), F.ceil(F.col("n_main") / half).alias("mains"))
+    groups = stored(counted(found, "group").where("n_others > 0").select(
+        "group", "main", F.ceil(F.col("n_others") / half).alias("others"), F.ceil(F.col("n_main") / half).alias("mains")), "near_copies")
     place, blocks = F.xxhash64("member", "group"), F.col("others") + F.col("mains")
     home = F.when(F.col("label") != F.col("main"), F.pmod(place, F.col("others"))).otherwise(
         F.col("others") + F.pmod(place, F.col("mains")))
@@ -200,9 +202,11 @@ def near_copies(docs: DataFrame, similar: int = 75, block_size: int = 1024) -> D
     shared = distinct.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     families = connected(distinct.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
 
-    sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    members = families.join(sizes, "component").select(
-        F.col("component").alias("family"), F.col("node").alias("member"), F.ceil(F.col("size") / block_size).alias("blocks"))
+    # Only families that must be split need their size: a few rows, so that no family's members move to one task for it.
+    large = stored(families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_size).alias("blocks")).where("blocks > 1"),
+                   "near_copies")
+    members = families.join(large, "component", "left").select(
+        F.col("component").alias("family"), F.col("node").alias("member"), F.coalesce("blocks", F.lit(1)).alias("blocks"))
     texts = docs.select(F.col("doc_id").alias("member"), "text")
     # Texts of candidates are looked up once and stored; a split family reads them again.
     members = stored(members.withColumn("home", F.pmod(F.xxhash64("member"), F.col("blocks"))).join(texts, "member"),
