@@ -11,7 +11,6 @@ sensor key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.functions.zones import in_range
 from footfall.operators.settings import enrich_with_setting_asof, with_position
@@ -33,14 +32,3 @@ def presence_positions(sightings: DataFrame, history: DataFrame,
     """
     positions = classify_asof(sightings, history).where(in_range("position"))
     return one_per_seq(positions) if distinct_seq else positions
-
-
-def attach_position(positions: DataFrame) -> DataFrame:
-    """Position records ``(key, deviceDetectedEvent, position)`` ready to encode."""
-    return positions.select("key", F.struct(F.col("event").alias("deviceDetectedEvent"),
-                                            F.col("position").alias("position")).alias("record"))
-
-
-def unwrap_detection(positions: DataFrame) -> DataFrame:
-    """Drop the zone and keep the key with its detection."""
-    return positions.select("key", "event")
