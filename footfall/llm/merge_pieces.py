@@ -22,7 +22,6 @@ from footfall.llm.textarrays import pieces
 
 SPACE = "▁"                      # how pieces write a space
 _PART = re.compile(r" *[^\W\d_²³¹¼½¾]+| *(?:[^\w ]|[\d_²³¹¼½¾])+| +")
-_UNKNOWN = " ⁇ ".encode()        # what an unknown id decodes to
 
 
 class MergeVocabulary(dict):
@@ -40,9 +39,6 @@ class MergeVocabulary(dict):
         self._costs = {t: -sp.get_score(i) for i, t in texts.items() if len(t) > 1}
         self._bytes = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self._limit, self._fresh = cache_size, []
-        surface = {i: t.replace(SPACE, " ").encode() for i, t in texts.items()}
-        surface |= {i: bytes([b]) for b, i in enumerate(self._bytes)}
-        self._surface = [surface.get(i, _UNKNOWN if sp.is_unknown(i) else b"") for i in every]
 
     def merged(self, part: str) -> list[int]:
         """Ids of one part: merge the best-scored adjacent pair, leftmost first among equals."""
@@ -97,10 +93,9 @@ class MergeVocabulary(dict):
         if len(self) > self._limit:
             self.clear()
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids, without the space that encoding puts before it."""
-        data = b"".join(map(self._surface.__getitem__, ids))
-        return data.decode("utf-8", "replace").removeprefix(" ")
+    def decode(self, texts: list[list[int]]) -> list[str]:
+        """The texts that the library makes of lists of ids."""
+        return self._library.decode(texts, num_threads=1) if texts else []
 
 
 def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
@@ -122,7 +117,7 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
             vocabulary.check()
             ends = np.cumsum([0, *map(len, packed)]) // 4
             flat = np.frombuffer(b"".join(packed), np.int32)
-            decoded = [vocabulary.decode(flat[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])]
+            decoded = vocabulary.decode([flat[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
                  pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
