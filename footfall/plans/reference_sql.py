@@ -547,3 +547,93 @@ cohorts AS (SELECT key, min(week) AS cohort_week FROM weeks GROUP BY key)
 SELECT cohort_week, (week - cohort_week) // 7 AS weeks_later, count(*) AS devices,
        count(*) / (SELECT count(*) FROM cohorts AS c WHERE c.cohort_week = cohorts.cohort_week) AS retention
 FROM weeks JOIN cohorts USING (key) GROUP BY 1, 2"""
+
+WIFI_SESSIONS = """
+SELECT sessionId,
+  arg_max(username, (eventTime, seq)) FILTER (username IS NOT NULL) AS username,
+  arg_max(clientMac, (eventTime, seq)) FILTER (clientMac IS NOT NULL) AS clientMac,
+  arg_max(spotId, (eventTime, seq)) FILTER (spotId IS NOT NULL) AS spotId,
+  min(eventTime) AS started, max(eventTime) AS ended, COALESCE(bool_or(status = 'STOP'), false) AS closed,
+  sum(CASE WHEN lastIn <= bytesIn THEN bytesIn - lastIn ELSE bytesIn END)::BIGINT AS bytesIn,
+  sum(CASE WHEN lastOut <= bytesOut THEN bytesOut - lastOut ELSE bytesOut END)::BIGINT AS bytesOut
+FROM (SELECT *, last_value(bytesIn IGNORE NULLS) OVER earlier AS lastIn, last_value(bytesOut IGNORE NULLS) OVER earlier AS lastOut
+      FROM (SELECT DISTINCT * FROM session_activity)
+      WINDOW earlier AS (PARTITION BY sessionId ORDER BY eventTime, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+GROUP BY sessionId"""
+
+PERSONAL_DEVICES = f"""
+wifi AS ({WIFI_SESSIONS}),
+pairs AS (SELECT DISTINCT username, lower(clientMac) AS device FROM wifi WHERE username IS NOT NULL AND clientMac IS NOT NULL),
+personal AS (
+  SELECT * FROM pairs WHERE device IN (SELECT device FROM pairs GROUP BY device HAVING count(*) <= 20))
+"""
+
+RESOLVE_VISITORS = f"""
+WITH RECURSIVE {PERSONAL_DEVICES},
+linked AS (SELECT DISTINCT a.username AS a, b.username AS b FROM personal a JOIN personal b USING (device)),
+reached AS (
+  SELECT DISTINCT username AS start, username AS account FROM pairs
+  UNION SELECT r.start, l.b FROM reached r JOIN linked l ON l.a = r.account),
+accounts AS (SELECT start AS username, min(account) AS visitor FROM reached GROUP BY start),
+members AS (
+  SELECT 'user' AS kind, username AS id, visitor FROM accounts
+  UNION SELECT 'device', device, visitor FROM personal JOIN accounts USING (username))
+SELECT kind, id, visitor, count(*) FILTER (kind = 'user') OVER same AS users, count(*) FILTER (kind = 'device') OVER same AS devices
+FROM members WINDOW same AS (PARTITION BY visitor)"""
+
+SIGNUP_CONVERSION_BY_SPOT = DECODED_TOPICS + f""",
+{PERSONAL_DEVICES},
+first_signup AS (SELECT key, arrived FROM signup_rows QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq) = 1),
+credited AS (
+  SELECT f.key, (SELECT arg_max(p.spotId, (p.seenEpoch, p.seq)) FROM presence p JOIN personal d ON lower(p.key) = d.device
+                 WHERE d.username = f.key AND to_timestamp(p.seenEpoch) <= f.arrived) AS spotId
+  FROM first_signup f),
+by_spot AS (
+  SELECT spotId, count(DISTINCT key) AS devices, 0 AS signups FROM presence GROUP BY spotId
+  UNION ALL SELECT spotId, 0, count(*) FROM credited GROUP BY spotId)
+SELECT spotId, sum(devices) AS devices, sum(signups) AS signups,
+       CASE WHEN sum(devices) > 0 THEN sum(signups) / sum(devices) END AS conversion
+FROM by_spot GROUP BY spotId"""
+
+DAILY_VENUE_REPORT = DECODED_TOPICS + f""",
+clocks AS (
+  SELECT p.*, timezone(COALESCE(timeZone, 'UTC'), to_timestamp(seenEpoch)) AS clock
+  FROM presence p LEFT JOIN spots USING (spotId)),
+local AS (SELECT *, clock::DATE AS day, hour(clock) AS hour, min(clock::DATE) OVER (PARTITION BY spotId, key) AS first_day FROM clocks),
+hours AS (
+  SELECT spotId, day, hour FROM local GROUP BY spotId, day, hour
+  QUALIFY row_number() OVER (PARTITION BY spotId, day ORDER BY count(DISTINCT key) DESC, hour) = 1),
+starts AS (
+  SELECT *, COALESCE(seenEpoch - lag(seenEpoch) OVER (PARTITION BY spotId, key ORDER BY seenEpoch, seq) > 900, true) AS starts
+  FROM local),
+numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY spotId, key ORDER BY seenEpoch, seq) AS visit FROM starts),
+stays AS (
+  SELECT spotId, arg_min(day, seenEpoch) AS day, max(seenEpoch) - min(seenEpoch) AS dwell FROM numbered GROUP BY spotId, key, visit),
+by_day AS (SELECT spotId, day, count(*) AS visits, avg(dwell) AS mean_dwell FROM stays GROUP BY ALL)
+SELECT spotId, day, count(DISTINCT key) AS devices, count(DISTINCT key) FILTER (day = first_day) AS new_devices,
+       count(DISTINCT key) FILTER (position = 'IN') AS inside_devices, any_value(hours.hour) AS busiest_hour,
+       COALESCE(any_value(visits), 0) AS visits, any_value(mean_dwell) AS mean_dwell
+FROM local JOIN hours USING (spotId, day) LEFT JOIN by_day USING (spotId, day) GROUP BY spotId, day"""
+
+ERASE_USERS = f"""
+WITH wifi AS ({WIFI_SESSIONS}),
+asked AS (SELECT username, max(requested) AS until FROM erasure_requests WHERE username IS NOT NULL GROUP BY username),
+own AS (
+  SELECT lower(trim(clientMac)) AS device, any_value(until) AS until FROM wifi LEFT JOIN asked USING (username)
+  WHERE username IS NOT NULL AND clientMac IS NOT NULL GROUP BY 1 HAVING count(DISTINCT username) = 1 AND any_value(until) IS NOT NULL),
+objects AS (
+  SELECT topic, key, arrived, CASE WHEN json_valid(value) AND json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT' THEN value END AS v
+  FROM (SELECT 'signups' AS topic, * FROM signups UNION ALL SELECT 'sightings', * FROM sightings
+        UNION ALL SELECT 'device_positions', * FROM device_positions)),
+named AS (
+  SELECT topic, arrived, key, json_extract_string(v, CASE topic WHEN 'signups' THEN '$.username'
+    WHEN 'sightings' THEN '$.device.clientMac' ELSE '$.deviceDetectedEvent.device.clientMac' END) AS name FROM objects),
+checked AS (
+  SELECT topic, CASE WHEN topic = 'signups'
+    THEN EXISTS (SELECT 1 FROM asked WHERE username IN (key, name) AND arrived <= until)
+    ELSE EXISTS (SELECT 1 FROM own WHERE device IN (lower(trim(key)), lower(trim(name))) AND arrived <= until) END AS erased
+  FROM named
+  UNION ALL
+  SELECT 'session_activity', COALESCE(a.arrived <= until, false)
+  FROM session_activity a JOIN wifi USING (sessionId) LEFT JOIN asked ON asked.username = wifi.username)
+SELECT topic, count(*) FILTER (erased) AS erased, count(*) FILTER (NOT COALESCE(erased, false)) AS kept FROM checked GROUP BY topic"""

@@ -24,6 +24,11 @@ SETTINGS = "sensor_settings"
 SIGNUPS = "signups"
 TOPICS = (SIGHTINGS, POSITIONS, SETTINGS, SIGNUPS)
 
+# Accounting records of the guest Wi-Fi, landed like the topics but with typed columns.
+SESSION_ACTIVITY = "session_activity"
+ACTIVITY = ("seq long, arrived timestamp, sessionId long, status string, eventTime timestamp, username string, "
+            "clientMac string, spotId string, bytesIn long, bytesOut long")
+
 DEVICE_LOCATION = T.StructType([
     T.StructField("lat", T.DoubleType()),
     T.StructField("lng", T.DoubleType()),

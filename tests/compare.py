@@ -7,13 +7,13 @@ import math
 
 import duckdb
 
-from footfall.schemas import TOPICS
+from footfall.schemas import SESSION_ACTIVITY, TOPICS
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for t in TOPICS:
+    for t in (*TOPICS, SESSION_ACTIVITY, "spots", "erasure_requests"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()

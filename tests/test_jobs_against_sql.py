@@ -11,6 +11,7 @@ from footfall.plans import quality_jobs as Q
 from footfall.plans import reference_sql as R
 from footfall.plans import settings_jobs as S
 from footfall.plans import stream_jobs as T
+from footfall.plans import venue_jobs as V
 from tests.compare import assert_same
 
 CASES = [
@@ -77,6 +78,11 @@ CASES = [
     (Q.arrival_lag_profile, R.ARRIVAL_LAG_PROFILE),
     (D.load_daily_tables, R.LOAD_DAILY_TABLES),
     (T.late_presence_corrections_stream, R.LATE_PRESENCE_CORRECTIONS),
+    (V.wifi_sessions, R.WIFI_SESSIONS),
+    (V.resolve_visitors, R.RESOLVE_VISITORS),
+    (V.signup_conversion_by_spot, R.SIGNUP_CONVERSION_BY_SPOT),
+    (V.daily_venue_report, R.DAILY_VENUE_REPORT),
+    (V.erase_users, R.ERASE_USERS),
 ]
 
 
