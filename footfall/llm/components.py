@@ -1,28 +1,15 @@
-"""Connected components of a graph given as a table of links."""
+"""Tables kept between the steps of an operator, and the groups that links form."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from footfall.session import checkpoint_root, run_folder
+from footfall.operators.components import connected
+from footfall.session import checkpointed, run_folder, stored
 
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """The rows, stored in the shared checkpoint folder so that they are not computed again."""
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(rows.sparkSession))
-    return rows.checkpoint()
-
-
-def stored(rows: DataFrame, job: str) -> DataFrame:
-    """The rows, written to a table of their own in the shared checkpoint folder: compressed, read by column."""
-    folder = run_folder(rows.sparkSession, job)
-    rows.write.option("compression", "zstd").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+__all__ = ["checkpointed", "connected", "stored", "stored_by"]
 
 
 def stored_by(rows: DataFrame, key: str, job: str) -> DataFrame:
@@ -34,45 +21,3 @@ def stored_by(rows: DataFrame, key: str, job: str) -> DataFrame:
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # takes the name out of the catalog; the files of a table with a path stay
     return table
-
-
-def smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("a").agg(F.min("b").alias("least"))
-
-
-def fingerprint(links: DataFrame) -> tuple:
-    """Number of links and a sum of their hashes, equal for equal sets of links."""
-    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-
-def connected(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the smallest node it reaches, for every node with a link.
-
-    ``links`` has columns ``a`` and ``b``.  Each round points every node at the
-    smallest neighbour seen so far, its larger neighbours included, until all
-    point straight at the smallest node of their component.  Rounds grow with the
-    logarithm of the longest path.  Minima are taken on each partition first and
-    the joins carry two numbers a row, so a node with very many links is no burden.
-    """
-    links = checkpointed(links.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state, before = fingerprint(links), None
-    while state != before:
-        # A task for every 500,000 links: late rounds have few, and each task leaves files behind.
-        tasks = 1 + state[0] // 500_000
-        links = links.coalesce(tasks)
-        # Large star: link every larger neighbour of a node, and the node, to the smallest of them all.
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = smallest_neighbours(both).withColumn("least", F.least("least", "a"))
-        large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .union(least.where("a <> least")))
-        # Small star: link every smaller neighbour of a node to the smallest one.
-        large = large.coalesce(tasks).distinct().coalesce(tasks)
-        least = smallest_neighbours(large)
-        small = (large.join(least, "a").where("b <> least")
-                 .select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .union(least.select("a", F.col("least").alias("b"))))
-        links = checkpointed(small.where("a <> b").coalesce(tasks).distinct().coalesce(tasks))
-        state, before = fingerprint(links), state
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -6,16 +6,19 @@ payload another page already holds is written as a revisit without the payload.
 The reader groups continuation records by the record they continue, puts them in
 segment order, checks the total length and decodes the chunks.
 
-Archives are written and read by Spark alone, so any store that Spark reaches will do.
+Each record is a gzip member of its own, so readers can seek to any record.  Archives
+are written and read by Spark's own sources, so any store that Spark reaches will do;
+Spark also names the files, which end in ``.txt`` though they hold gzipped records.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
-import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +29,17 @@ from footfall.llm.textarrays import pieces
 
 END = "\r\n"
 _HEADER = re.compile(rb"([^:\r\n]+):[ \t]*([^\r\n]*)")
-_RECORD = "record_id long, record_type string, refers_to long, origin long, segment int, total long, block binary"
+_RECORD = "record_id string, record_type string, refers_to string, origin string, segment int, total long, block binary"
+_HEX_OR_32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE_32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+PAGE_ID = r"^<urn:page:(-?\d+)>$"     # the record ids that the writer gives to pages
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
+def base32_sha1(data: Column) -> Column:
+    """The SHA-1 in base32: every five hexadecimal digits make four."""
+    groups = [F.lpad(F.conv(F.substring(F.sha1(data), at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)]
+    return F.translate(F.concat(*groups), _HEX_OR_32, _BASE_32)
 
 
 def chunked(payload: Column, chunk_bytes: int) -> Column:
@@ -51,23 +64,38 @@ def page_records(pages: DataFrame, least_revisit: int) -> DataFrame:
     return rows.join(revisits, "page_id", "left")
 
 
+def gzipped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte.
+
+    That byte is the highest of the record's length, zero below 16 MB, and Spark
+    writes it as the end of the line.
+    """
+    for batch in batches:
+        members = [gzip.compress(record, compresslevel=1, mtime=0)[:-1] for record in batch["value"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["value"])
+
+
 def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 1 << 15, chunk_bytes: int = 1 << 13,
-                   records_per_file: int = 2_000, least_revisit: int = 0) -> None:
+                   records_per_file: int = 2_000, least_revisit: int = 0, date: datetime | None = None) -> None:
     """Write a record per page, and continuation records for long ones, as gzipped WARC files.
 
     Takes ``page_id`` (unique), ``url`` and ``html``; null counts as empty and
     other columns are ignored.  Of pages with equal payloads of at least
     ``least_revisit`` bytes the one with the largest id holds the payload and
-    the others refer to it.  No record has over ``segment_bytes`` of content, so
-    files stay small enough to be read whole.
+    the others refer to it.  No record has over ``segment_bytes`` of content (at
+    most 8 MB), so files stay small enough to be read whole.  ``date`` is when the
+    pages were fetched, now by default.
     """
+    if segment_bytes > 1 << 23:
+        raise ValueError("segment_bytes is over 8 MB")
+    date = (date or datetime.now(timezone.utc)).astimezone(timezone.utc)
     revisit = F.col("refers_to").isNotNull()
     status = F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}").cast("binary")
     body = F.concat(status, F.lit(f"Transfer-Encoding: chunked{END}{END}").cast("binary"), chunked(F.col("payload"), chunk_bytes))
     blocks = page_records(pages, least_revisit).select(
-        "page_id", "url", "refers_to", F.when(revisit, F.concat(status, F.lit(END).cast("binary"))).otherwise(body).alias("block"))
+        "page_id", "url", "refers_to", base32_sha1(F.col("payload")).alias("digest"), F.when(revisit, F.concat(status, F.lit(END).cast("binary"))).otherwise(body).alias("block"))
     total = F.octet_length("block")
-    parts = blocks.select("page_id", "url", "refers_to", total.alias("total"), F.posexplode(F.transform(
+    parts = blocks.select("page_id", "url", "refers_to", "digest", total.alias("total"), F.posexplode(F.transform(
         F.sequence(F.lit(1), total, F.lit(segment_bytes)),
         lambda at: F.substring("block", at, F.lit(segment_bytes)))).alias("at", "content"))
     segment, split = F.col("at") + 1, F.col("total") > segment_bytes
@@ -85,17 +113,19 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 1 << 15,
     kind = F.when(F.col("at") > 0, "continuation").when(revisit, "revisit").otherwise("response")
     head = F.concat(
         F.lit(f"WARC/1.1{END}"), line("WARC-Type", kind, F.lit(True)), line("WARC-Record-ID", name, F.lit(True)),
+        F.lit(f"WARC-Date: {date:%Y-%m-%dT%H:%M:%SZ}{END}"),
         line("WARC-Target-URI", F.regexp_replace("url", r"\s", "%20"), F.col("url") != ""),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"), F.col("at") == 0),
+        line("WARC-Profile", F.lit(SAME_PAYLOAD), revisit),
         line("WARC-Refers-To", record(F.col("refers_to")), revisit),
         line("WARC-Segment-Number", segment, split),
         line("WARC-Segment-Origin-ID", record(page), F.col("at") > 0),
         line("WARC-Segment-Total-Length", F.col("total"), split & last),
         F.lit(f"Content-Type: application/http; msgtype=response{END}"),
         line("Content-Length", F.octet_length("content"), F.lit(True)), F.lit(END))
-    # Spark ends each row with the line feed that completes the two line ends after a record.
-    text = F.concat(head, F.col("content").cast("string"), F.lit(f"{END}\r"))
-    (parts.select(text.alias("value")).write.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
-     .option("maxRecordsPerFile", records_per_file).text(folder))
+    text = F.concat(head.cast("binary"), F.col("content"), F.lit(END + END).cast("binary"))
+    (parts.select(text.alias("value")).mapInArrow(gzipped, "value binary").select(F.col("value").cast("string"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(folder))
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, bytes], bytes]]:
@@ -115,23 +145,27 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, bytes], bytes]]:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the archives in ``folder``, continuation records included."""
+    """One row per record of the archives in ``folder``, of any kind, continuation records included."""
+    def text(value: bytes | None) -> str | None:
+        return None if value is None else value.decode().strip()
+
     def number(value: bytes | None) -> int | None:
-        return None if value is None else int(value.split(b":")[2].rstrip(b">"))
+        return None if value is None else int(value)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch["content"]:
-                rows = [(number(h["warc-record-id"]), h["warc-type"].decode(), number(h.get("warc-refers-to")),
-                         number(h.get("warc-segment-origin-id")), int(h["warc-segment-number"]) if "warc-segment-number" in h else None,
-                         int(h["warc-segment-total-length"]) if "warc-segment-total-length" in h else None, block)
-                        for h, block in parse_records(zlib.decompress(archive.as_buffer(), 31))]
+                data = archive.as_py()
+                rows = [(text(h["warc-record-id"]), text(h["warc-type"]), text(h.get("warc-refers-to")),
+                         text(h.get("warc-segment-origin-id")), number(h.get("warc-segment-number")),
+                         number(h.get("warc-segment-total-length")), block)
+                        for h, block in parse_records(gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data)]
                 for at in range(0, len(rows), 500):
                     yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
-                        zip(*rows[at:at + 500]), (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
+                        zip(*rows[at:at + 500]), (pa.string(),) * 4 + (pa.int32(), pa.int64(), pa.binary()))],
                         ["record_id", "record_type", "refers_to", "origin", "segment", "total", "block"])
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
+    files = spark.read.format("binaryFile").load(folder).select("content")
     return files.mapInArrow(parse, _RECORD)
 
 
@@ -163,14 +197,15 @@ def reassembled(records: DataFrame) -> DataFrame:
     whole = segments.select(
         "record_id", "first.record_type", "first.refers_to", "total", block.alias("block"), F.size("parts").alias("found"),
         F.element_at("parts", -1)["segment"].alias("last")).withColumn("block", F.when(complete, F.col("block")).otherwise(
-            F.raise_error(F.concat(F.lit("incomplete segments of record "), F.col("record_id").cast("string")))))
+            F.raise_error(F.concat(F.lit("incomplete segments of record "), "record_id"))))
     columns = ["record_id", "record_type", "refers_to", "block"]
     return records.where(F.col("segment").isNull()).select(*columns).union(whole.select(*columns))
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived pages: ``page_id, record_type, refers_to, payload, payload_digest``.
+    """The archived pages: ``record_id, record_type, refers_to, payload, payload_digest``.
 
+    These are the responses and revisits; requests and other records are left out.
     Split records are put together first; one with a missing segment or a wrong
     total length raises an error.  A revisit has no payload or digest of its own.
     ``payload_digest`` is the SHA-1 in base32.  Archives without records give no rows.
@@ -183,15 +218,20 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["record_id"], batch["record_type"], batch["refers_to"],
                  pa.array(payloads, pa.binary()), pa.array(digests, pa.string())],
-                ["page_id", "record_type", "refers_to", "payload", "payload_digest"])
+                ["record_id", "record_type", "refers_to", "payload", "payload_digest"])
+
+    return reassembled(read_records(spark, folder)).where(F.col("record_type").isin("response", "revisit")).mapInArrow(
+        decode, "record_id string, record_type string, refers_to string, payload binary, payload_digest string")
+
 
-    return reassembled(read_records(spark, folder)).mapInArrow(
-        decode, "page_id long, record_type string, refers_to long, payload binary, payload_digest string")
+def page_number(record_id: str) -> Column:
+    """The ``page_id`` in a record id that the writer made."""
+    return F.regexp_extract(record_id, PAGE_ID, 1).try_cast("long")
 
 
 def page_report(pages: DataFrame) -> DataFrame:
-    """Length, digest and kind of every archived page; a revisit takes the first two from the page it refers to."""
-    rows = stored(pages.select("page_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
+    """Length, digest and kind of every page written; a revisit takes the first two from the page it refers to."""
+    rows = stored(pages.select(page_number("record_id").alias("page_id"), "record_type", page_number("refers_to").alias("refers_to"), F.octet_length("payload").cast("long").alias("payload_bytes"),
                                "payload_digest"), "page_report")
     held = rows.where("record_type = 'response'")
     seen = rows.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(

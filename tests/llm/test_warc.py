@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
+import zlib
 from pathlib import Path
 
 import pytest
@@ -15,6 +17,15 @@ from footfall.llm import warc
 PAGES = ["<p>one</p>", "", None, "é漢𝕏 " * 3000, "WARC/1.1\r\n\r\n0\r\n\r\n", "<p>one</p>", "x" * 10, "é漢𝕏 " * 3000, "\n", "y" * 100_000]
 
 
+def gzip_members(data):
+    """The content of each gzip member."""
+    while data:
+        member = zlib.decompressobj(31)
+        yield member.decompress(data)
+        assert member.eof
+        data = member.unused_data
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     rows = [(i, None if i == 4 else f"http://example.org/{i} \n{i}", h, "s") for i, h in enumerate(PAGES)]
@@ -26,7 +37,7 @@ def test_round_trip(spark, pages, tmp_path, least_revisit, segment_bytes):
     folder = str(tmp_path / "warc")
     warc.write_archives(pages, folder, segment_bytes=segment_bytes, chunk_bytes=700, records_per_file=5, least_revisit=least_revisit)
     read = warc.read_pages(spark, folder)
-    payloads = {r.page_id: r.payload for r in read.collect()}
+    payloads = {r.page_id: r.payload for r in read.withColumn("page_id", warc.page_number("record_id")).collect()}
     got = {r.page_id: tuple(r)[1:] for r in warc.page_report(read).collect()}
     for i, html in enumerate(PAGES):
         data = (html or "").encode()
@@ -39,7 +50,15 @@ def test_round_trip(spark, pages, tmp_path, least_revisit, segment_bytes):
 
 def test_archives_are_valid_and_segments_are_needed(spark, pages, tmp_path):
     warc.write_archives(pages, str(tmp_path / "warc"), segment_bytes=1000)
-    records = [r for f in Path(tmp_path, "warc").glob("*.gz") for r in warc.parse_records(gzip.decompress(f.read_bytes()))]
+    members = [m for f in Path(tmp_path, "warc").glob("part-*") for m in gzip_members(f.read_bytes())]
+    records = [r for m in members for r in warc.parse_records(m)]
+    assert len(records) == len(members)
+    for headers, _ in records:
+        assert {"warc-type", "warc-record-id", "warc-date", "content-length"} <= set(headers)
+        assert re.fullmatch(rb"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", headers["warc-date"])
+        assert (headers["warc-type"] == b"revisit") == ("warc-profile" in headers) == ("warc-refers-to" in headers)
+    digests = {int(h["warc-record-id"].split(b":")[2].rstrip(b">")): h["warc-payload-digest"] for h, _ in records if "warc-payload-digest" in h}
+    assert digests == {i: b"sha1:" + base64.b32encode(hashlib.sha1((h or "").encode()).digest()) for i, h in enumerate(PAGES)}
     kinds = {h["warc-type"] for h, _ in records}
     assert kinds == {b"response", b"revisit", b"continuation"} and max(len(b) for _, b in records) == 1000
     rows = warc.read_records(spark, str(tmp_path / "warc"))
@@ -50,3 +69,14 @@ def test_archives_are_valid_and_segments_are_needed(spark, pages, tmp_path):
 def test_no_pages(spark, pages, tmp_path):
     warc.write_archives(pages.where("false"), str(tmp_path / "none"))
     assert warc.read_pages(spark, str(tmp_path / "none")).count() == 0
+
+
+@pytest.mark.parametrize("pack", [gzip.compress, bytes])
+def test_archives_of_other_writers(spark, tmp_path, pack):
+    # A made-up archive with record kinds, ids and headers that the writer here does not use.
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nhello"
+    archive = b"".join(pack(b"WARC/1.0\r\nWARC-Record-ID:<urn:uuid:%d>\r\nwarc-type: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (
+        i, kind, len(block), block)) for i, (kind, block) in enumerate([(b"warcinfo", b"a: b"), (b"request", b"GET /"), (b"response", page)]))
+    Path(tmp_path, "other.warc").write_bytes(archive)
+    [row] = warc.read_pages(spark, str(tmp_path)).collect()
+    assert (row.record_id, row.payload, row.refers_to) == ("<urn:uuid:2>", b"hello", None)
