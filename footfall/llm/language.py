@@ -31,15 +31,17 @@ def learn_dictionaries(labelled: DataFrame, docs_per_language: int = 400,
     """Sample text per language from rows with ``doc_id``, ``text`` and ``lang``.
 
     Uses about ``docs_per_language`` documents of each language, chosen by a hash
-    of their id, each with an equal share of ``dictionary_bytes``, so the model
-    stays as small however large the input.  Rows without text or language are
+    of their id, and of each a stretch from a place chosen likewise, with an equal
+    share of ``dictionary_bytes``.  So the model stays as small however large the input.  Rows without text or language are
     ignored.
     """
     known = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     counts = known.groupBy("lang").count()
     share = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    stretch = 4 * dictionary_bytes // docs_per_language
+    place = 1 + F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - stretch + 1, F.lit(1)))
     sample = (known.join(F.broadcast(counts), "lang").where(share * F.col("count") < docs_per_language)
-              .select("lang", F.substring("text", 1, 4 * dictionary_bytes // docs_per_language).alias("text"))
+              .select("lang", F.substring("text", place.cast("int"), F.lit(stretch)).alias("text"))
               .orderBy("lang", F.xxhash64("text")))
     texts: dict[str, list[bytes]] = {}
     for row in sample.collect():

@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from footfall.llm.textarrays import Words, mixed, pieces, powers, range_hashes, word_hashes, words_of
+from footfall.llm.textarrays import Words, mixed, pieces, powers, range_hasher, range_hashes, word_hashes, words_of
 
 MIN_WORDS = 10            # shorter texts fail
 WINDOW = 5                # a passage of so many words counts when it occurs again
-MAX_REPEATED = 0.20       # of a text's words that may lie in repeated passages
+MAX_REPEATED = 0.20       # of a text's characters in words that may lie in repeated passages
 MAX_LONGEST = 50          # words that one repeated passage may have
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
@@ -30,43 +30,44 @@ def longest_repeats(tokens: np.ndarray) -> np.ndarray:
     """For each position, the length of the longest run from there that also starts elsewhere.
 
     ``tokens`` are words as numbers; sort suffixes by their first 1, 2, 4, ...
-    words until no two are equal, then read common prefixes off the saved ranks.
+    words until no two are equal, then find the common prefixes of neighbours by
+    halving steps on hashes of word ranges.
     """
     n = len(tokens)
     _, group, sizes = np.unique(tokens, return_inverse=True, return_counts=True)
     starts = np.cumsum(sizes) - sizes
-    rank = starts[group]                       # where a position's group begins among the sorted suffixes
-    levels = [np.append(rank, -1)]
-    suffixes = np.argsort(rank, kind="stable")
-    open_ = np.flatnonzero(sizes[group] > 1)
+    rank = np.append(starts[group], -1).astype(np.int32)  # where a position's group begins among the sorted suffixes
+    suffixes = np.argsort(rank[:-1], kind="stable").astype(np.int32)
+    open_ = np.flatnonzero(sizes[group] > 1).astype(np.int32)
+    del group
     step = 1
     while len(open_):
-        follow = levels[-1][np.minimum(open_ + step, n)] + 1
-        key = (rank[open_].astype(np.uint64) << np.uint64(32)) | follow.astype(np.uint64)
+        key = (rank[open_].astype(np.uint64) << np.uint64(32)) | (rank[np.minimum(open_ + step, n)] + 1).astype(np.uint64)
         by_key = np.argsort(key, kind="stable")
         key, moved = key[by_key], open_[by_key]
+        del by_key
         old = rank[moved]
-        first_of_old = np.maximum.accumulate(np.where(np.diff(old, prepend=-1) != 0, np.arange(len(old)), 0))
+        places = np.arange(len(old), dtype=np.int32)
+        first_of_old = np.maximum.accumulate(np.where(np.diff(old, prepend=np.int32(-1)) != 0, places, np.int32(0)))
         new_group = np.diff(key, prepend=~key[:1]) != 0
-        place = np.arange(len(old)) - first_of_old
-        first_place = np.maximum.accumulate(np.where(new_group, np.arange(len(old)), 0)) - first_of_old
-        suffixes[old + place] = moved
-        rank = rank.copy()
-        rank[moved] = old + first_place
-        levels.append(np.append(rank, -1))
+        suffixes[old + places - first_of_old] = moved
+        rank[moved] = old + np.maximum.accumulate(np.where(new_group, places, np.int32(0))) - first_of_old
         edges = np.append(np.flatnonzero(new_group), len(old))
         open_ = np.sort(moved[np.repeat(np.diff(edges) > 1, np.diff(edges))])
         step *= 2
-    left, right = suffixes[:-1].copy(), suffixes[1:].copy()
-    common = np.zeros(max(0, n - 1), np.int64)
-    for depth in range(len(levels) - 1, -1, -1):
-        same = levels[depth][np.minimum(left, n)] == levels[depth][np.minimum(right, n)]
-        common[same] += 1 << depth
-        left[same] += 1 << depth
-        right[same] += 1 << depth
     longest = np.zeros(n, np.int64)
-    longest[suffixes[:-1]] = common
-    longest[suffixes[1:]] = np.maximum(longest[suffixes[1:]], common)
+    hashed = range_hasher(tokens)
+    part = 1 << 18                             # neighbours compared at a time
+    for at in range(0, n - 1, part):
+        left, right = (suffixes[a:min(a + part, b)].astype(np.int64) for a, b in ((at, n - 1), (at + 1, n)))
+        common, span = np.zeros(len(left), np.int64), step // 2
+        while span:
+            fits = np.flatnonzero(np.maximum(left, right) + common + span <= n)
+            a, b = left[fits] + common[fits], right[fits] + common[fits]
+            common[fits[hashed(a, a + span) == hashed(b, b + span)]] += span
+            span //= 2
+        longest[left] = np.maximum(longest[left], common)
+        longest[right] = np.maximum(longest[right], common)
     return longest
 
 
@@ -104,20 +105,25 @@ def measure(texts: pa.Array, max_repeated: float = MAX_REPEATED, max_longest: in
     text = np.repeat(np.arange(len(n_words), dtype=np.uint64), n_words)
     longest = longest_repeats(mixed(hashes + mixed(text)))
     longest[longest < WINDOW] = 0
-    repeated = sums_by_text(covered(longest), words.of_text)
+    again = covered(longest)
+    repeated = sums_by_text(again, words.of_text)
     top = np.zeros(len(n_words), np.int64)
     np.maximum.at(top, text.astype(np.int64), longest)
     characters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80, dtype=np.int64)])
+    sizes = characters[words.ends] - characters[words.starts]
+    word_chars = sums_by_text(sizes, words.of_text)
+    repeated_chars = sums_by_text(sizes * again, words.of_text)
     failed = (n_words < MIN_WORDS) | (100 * repeated > 20 * n_words)
     return {
         "n_words": n_words,
-        "word_chars": sums_by_text(characters[words.ends] - characters[words.starts], words.of_text),
+        "word_chars": word_chars,
         "n_symbols": sums_by_text(_SYMBOLS[words.data], words.bounds),
         "n_dup_lines": repeated_lines(words, powers(257, 0xD1342543DE82EF95)[1:][words.data]),
         "n_repeat_words": repeated,
+        "n_repeat_chars": repeated_chars,
         "longest_repeat": top,
         "base_failed": failed,
-        "kept": ~failed & (repeated <= max_repeated * n_words) & (top <= max_longest),
+        "kept": ~failed & (repeated_chars <= max_repeated * word_chars) & (top <= max_longest),
     }
 
 
@@ -126,8 +132,8 @@ def quality_report(docs: DataFrame, max_repeated: float = MAX_REPEATED, max_long
 
     ``base_failed`` marks texts of under 10 words and those with over 20% of
     their words in repeated five-word windows.  The others are kept unless
-    repeated passages cover more than ``max_repeated`` of the words or the
-    longest one has over ``max_longest`` words.  Null and empty texts have no
+    repeated passages cover more than ``max_repeated`` of the characters in words,
+    so long words weigh more, or the longest one has over ``max_longest`` words.  Null and empty texts have no
     words and fail.  Repeated rows are each reported, other columns are ignored,
     and an empty input gives an empty result.
     """
@@ -138,7 +144,7 @@ def quality_report(docs: DataFrame, max_repeated: float = MAX_REPEATED, max_long
 
     return docs.select("doc_id", "text").mapInArrow(
         report, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                "n_repeat_words long, longest_repeat long, base_failed boolean, kept boolean")
+                "n_repeat_words long, n_repeat_chars long, longest_repeat long, base_failed boolean, kept boolean")
 
 
 def good_documents(docs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ on the encoded bytes of many texts at once, with no Python loop over words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -99,12 +99,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
-def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each range of ``values`` that depends on its content alone."""
+def range_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Gives, for starts and ends, a 64-bit hash of each range of ``values`` that depends on its content alone."""
     size = 1 << max(16, int(len(values)).bit_length())
     sums = np.zeros(len(values) + 1, _U64)
     np.cumsum(values * powers(size, _BASE)[:len(values)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * powers(size, _INVERSE)[starts])
+    back = powers(size, _INVERSE)
+    return lambda starts, ends: mixed((sums[ends] - sums[starts]) * back[starts])
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return range_hasher(values)(starts, ends)
 
 
 @dataclass

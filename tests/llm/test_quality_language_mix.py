@@ -16,7 +16,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def brute_figures(text):
-    """Words, their characters, symbols, repeated lines, words in repeated windows, longest repeat."""
+    """Words, their characters, symbols, repeated lines, words and characters in repeated windows, longest repeat."""
     words = WORD.findall(text or "")
     lines, again = set(), 0
     for line in filter(WORD.search, (text or "").split("\n")):
@@ -33,7 +33,7 @@ def brute_figures(text):
         longest = size
         covered.update(j for i in starts for j in range(i, i + size))
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), again,
-            len(covered), longest)
+            len(covered), sum(len(words[i]) for i in covered), longest)
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,9 @@ def texts():
         words = [rng.choice("abcdefgh") for _ in range(rng.randrange(60))]
         made.append("".join(w + rng.choice([" ", "  ", "\n"]) for w in words))
     passage = " ".join(f"w{i}" for i in range(60))
+    # Few words, but most characters, lie in a passage that occurs twice.
+    address = " ".join(c * 40 for c in "abcdef")
+    made.append(address + " " + " ".join(f"u{i}" for i in range(60)) + " " + address)
     made.append(passage + " " + " ".join(f"v{i}" for i in range(900)) + " " + passage)
     return made
 
@@ -53,14 +56,15 @@ def test_quality_report_equals_brute_force(spark, texts):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, kept int")
     got = {r.doc_id: r for r in repetition.quality_report(docs.repartition(3)).collect()}
     for i, text in enumerate(texts):
-        want = brute_figures(text) if text != "w " * 3000 else (3000, 3000, 0, 0, 3000, 2999)
+        want = brute_figures(text) if text != "w " * 3000 else (3000, 3000, 0, 0, 3000, 3000, 2999)
         row = got[i]
-        assert want == tuple(row)[1:7], text
+        assert want == tuple(row)[1:8], text
         assert row.base_failed == (want[0] < 10 or 100 * want[4] > 20 * want[0])
-        assert row.kept == (not row.base_failed and want[5] <= 50)
+        assert row.kept == (not row.base_failed and want[5] <= 0.2 * want[1] and want[6] <= 50)
     kept = {r.doc_id for r in repetition.good_documents(docs).collect()}
     assert kept == {i for i in got if got[i].kept}
-    assert not got[len(texts) - 1].base_failed and not got[len(texts) - 1].kept
+    assert all(not got[len(texts) - k].base_failed and not got[len(texts) - k].kept for k in (1, 2))
+    assert got[len(texts) - 2].longest_repeat == 6
     assert repetition.quality_report(docs.where("false")).count() == 0
 
 
