@@ -175,12 +175,13 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     An ``n_chars`` column follows the new text.
     """
     counts_characters = "n_chars" in docs.columns
+    plan_column = "parts" + "_" * max(map(len, docs.columns))     # longer than any name in docs
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             words = words_of(batch["text"])
             rows, texts = [], []
-            for i, parts in enumerate(batch["parts"].to_pylist()):
+            for i, parts in enumerate(batch[plan_column].to_pylist()):
                 for turn in range(1, 1 + max((p["times"] for p in parts), default=0)):
                     runs: list[list[int]] = []
                     for p in (p for p in parts if p["times"] >= turn):
@@ -193,12 +194,12 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
                               words.ends[at + b - 1] if b < size else words.bounds[i + 1]) for a, b in runs]
                     rows.append(i)
                     texts.append(b"\n".join(words.data[a:b].tobytes() for a, b in spans).decode())
-            out = batch.take(pa.array(rows, pa.int64())).drop_columns(["parts"])
+            out = batch.take(pa.array(rows, pa.int64())).drop_columns([plan_column])
             out = out.set_column(out.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
             if counts_characters:
                 out = out.set_column(out.schema.get_field_index("n_chars"), "n_chars",
                                      pa.array(map(len, texts), batch["n_chars"].type))
             yield out
 
-    plan = mixture(docs, **settings).select("doc_id", "parts")
-    return docs.join(plan, "doc_id").select(*docs.columns, "parts").mapInArrow(cut, docs.schema)
+    plan = mixture(docs, **settings).select("doc_id", F.col("parts").alias(plan_column))
+    return docs.join(plan, "doc_id").select(*docs.columns, plan_column).mapInArrow(cut, docs.schema)

@@ -134,6 +134,7 @@ def test_mix_meets_its_targets_and_limits(sources):
 def test_mixed_documents_hold_the_words_taken(sources):
     taken = {r.doc_id: r.taken for r in mixing.mixture(sources).select("doc_id", mixing.words_taken().alias("taken")).collect()}
     originals = {r.doc_id: r.text for r in sources.collect()}
+    sources = sources.withColumnRenamed("part", "parts")
     mixed = mixing.mixed_documents(sources)
     assert mixed.columns == sources.columns
     got = defaultdict(int)
