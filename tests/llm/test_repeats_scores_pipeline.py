@@ -57,6 +57,13 @@ def test_repeated_passages_of_stored_documents(spark, odd):
     assert without_repeats(docs.where("false")).count() == 0
 
 
+def test_repeated_passages_broadcast_nothing(spark):
+    text = " ".join(str(i) for i in range(200))
+    found = without_repeats(spark.createDataFrame([(1, text), (2, f"{text} or not")], "doc_id long, text string"), 50)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def pairs_won(rows) -> float:
     """The share of pairs in which a text that should score lower does."""
     low, high = ([r.score for r in rows if r.wanted == side] for side in (True, False))
