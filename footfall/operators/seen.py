@@ -1,31 +1,39 @@
 """Which records were read before, as bitmaps of their ``seq``.
 
 Copies of a record may land days after it.  To know them exactly, a stored table keeps
-one bit per ``seq`` ever read, in blocks of 32,768.  Records come almost in order, so
-nearly all blocks are full and compress to a few bytes, and a batch touches few of them.
+one bit per ``seq`` ever read, in blocks of 64 that fit a number.  Where records follow
+each other closely a block tells many of them; where their ``seq`` lie far apart, as those
+made from the time do, each takes one small row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions.joins import broadcast_if_small
-from footfall.operators.tables import StoredTable
+from footfall.operators.tables import StoredTable, committed_versions
 
-SEEN_SCHEMA = T.StructType([T.StructField("block", T.LongType()), T.StructField("bits", T.BinaryType())])
-MAX_BROADCAST_BLOCKS = 10_000   # of 4 KB each
+BLOCK_BITS = 6
+SEEN_SCHEMA = T.StructType([T.StructField("block", T.LongType()), T.StructField("bits", T.LongType())])
 
 
 def seen_table(path: str) -> StoredTable:
-    return StoredTable(path, SEEN_SCHEMA, lambda rows: rows.groupBy("block").agg(F.bitmap_or_agg("bits").alias("bits")))
+    return StoredTable(path, SEEN_SCHEMA, lambda rows: rows.groupBy("block").agg(F.bit_or("bits").alias("bits")))
+
+
+def _block() -> Column:
+    return F.shiftright("seq", BLOCK_BITS)
+
+
+def _bit() -> Column:
+    return F.pmod("seq", F.lit(1 << BLOCK_BITS)).cast("int")
 
 
 def seqs_of(records: DataFrame) -> DataFrame:
-    """The bitmaps of the ``seq`` of ``records``, ready to be added to the table."""
-    return (records.groupBy(F.bitmap_bucket_number("seq").alias("block"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("bits")))
+    """The ``seq`` of ``records`` as rows of the table, not yet reduced."""
+    return records.select(_block().alias("block"), F.call_function("shiftleft", F.lit(1).cast("long"), _bit()).alias("bits"))
 
 
 def unseen(spark: SparkSession, table: StoredTable, records: DataFrame, upto: int | None = None) -> DataFrame:
@@ -33,10 +41,10 @@ def unseen(spark: SparkSession, table: StoredTable, records: DataFrame, upto: in
 
     Copies within ``records`` are all kept.
     """
-    blocks = records.select(F.bitmap_bucket_number("seq").alias("block")).distinct()
-    known = broadcast_if_small(table.rows(spark, upto).join(blocks, "block", "left_semi"), MAX_BROADCAST_BLOCKS)
-    at = F.bitmap_bit_position("seq")
-    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return (records.withColumn("block", F.bitmap_bucket_number("seq")).join(known, "block", "left")
-            .where(F.coalesce(F.getbit(byte, F.pmod(at, F.lit(8)).cast("int")), F.lit(0)) == 0)
+    if not any(upto is None or version <= upto for version in committed_versions(spark, table.deltas)):
+        return records
+    blocks = records.select(_block().alias("block")).distinct()
+    known = broadcast_if_small(table.rows(spark, upto).join(blocks, "block", "left_semi"))
+    return (records.withColumn("block", _block()).join(known, "block", "left")
+            .where(F.coalesce(F.getbit("bits", _bit()), F.lit(0)) == 0)
             .select(*records.columns))

@@ -41,8 +41,8 @@ def load_topic(spark: SparkSession, tables_dir: str, topic: str) -> None:
     load = seen.version(spark) + 1
     new = unseen(spark, seen, read_topic(spark, tables_dir, topic))
     rows = typed_rows(decode(new), *more).withColumn("day", epoch_day("seenEpoch"))
-    # Rows of a day lie together, a task per day or, for busy days, several.
-    commit(spark, f"{root}/records", load, rows.repartition("day", F.pmod("seq", F.lit(8))), by=["day"])
+    # Rows of a day lie together, a task per day or, for busy days, as many as their size asks for.
+    commit(spark, f"{root}/records", load, rows.hint("rebalance", "day"), by=["day"])
     commit(spark, f"{root}/rejects", load, one_per_seq(reject(new)).select("key", "value", "seq", "arrived", "reason"))
     # What was stored counts as loaded, so a load that stopped halfway is completed by the next.
     stored = [read_all_committed(spark, f"{root}/{name}", "seq long").where(F.col("version") == load).select("seq")

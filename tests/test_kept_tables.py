@@ -128,6 +128,12 @@ def test_seen_records_are_told_exactly(spark):
     assert {r.seq for r in unseen(spark, table, ids, upto=0).collect()} == {r.seq for r in ids.collect()} - set(read[:5])
 
 
+def test_seen_records_far_apart_take_little_room(spark):
+    table = seen_table(tempfile.mkdtemp(prefix="run-apart-") + "/seen")
+    table.add(spark, 0, seqs_of(spark.range(1000).select((F.col("id") * 2**22).alias("seq"))))
+    assert table.rows(spark).agg(F.sum(F.octet_length(F.col("bits").cast("string")))).first()[0] <= 20 * 1000
+
+
 def test_a_cloned_device_adds_one_row_per_partition(spark):
     keys = spark.range(0, 40_000, 1, 4).select(F.when(F.col("id") % 2 == 0, "clone").otherwise(F.col("id").cast("string")).alias("key"))
     left = without_repeats(keys)
