@@ -81,7 +81,6 @@ def start_hourly_presence(spark: SparkSession, raw_stream: DataFrame, root: str,
     claim(spark, f"{root}/checkpoint", zones.path, clock.path, published, corrections, quarantine)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         new = zones_of(decode_positions(batch))
         zones.add(spark, batch_id, new)
         clock.add(spark, batch_id, batch.select(F.col("arrived").alias("latest")))
@@ -104,7 +103,6 @@ def start_hourly_presence(spark: SparkSession, raw_stream: DataFrame, root: str,
         commit(spark, corrections, batch_id, change.where("devices <> 0"))
         commit(spark, quarantine, batch_id, reject_positions(batch).select("key", "value", "seq", "arrived", "reason"))
         counts.unpersist()
-        batch.unpersist()
 
     return start(raw_stream.writeStream.foreachBatch(update), f"{root}/checkpoint", trigger, available_now)
 

@@ -43,17 +43,15 @@ def start_positions(spark: SparkSession, raw_stream: DataFrame,
     claim(spark, checkpoint, positions_out, quarantine, versions.path, seen.path)
 
     def classify(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         add_new_records(spark, versions, settings_log())
         # Only earlier batches count as seen, so a batch that is run again finds its records.
-        new = unseen(spark, seen, batch, upto=batch_id - 1).persist()
+        # The batch is read for each output: kept in memory, its texts take many times their stored size.
+        new = unseen(spark, seen, batch, upto=batch_id - 1)
         positions = presence_positions(decode_sightings(new), settings_history(versions.rows(spark)))
         commit(spark, positions_out, batch_id, encode_positions(positions))
         commit(spark, quarantine, batch_id, one_per_seq(reject_sightings(new))
                .select("key", "value", "seq", "arrived", "reason"))
         seen.add(spark, batch_id, seqs_of(batch))
-        new.unpersist()
-        batch.unpersist()
 
     return start(raw_stream.writeStream.foreachBatch(classify), checkpoint, trigger,
                  available_now)

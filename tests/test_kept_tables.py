@@ -109,6 +109,16 @@ def test_daily_tables_take_in_each_record_once(spark, odd, landing):
     assert "PartitionFilters: [isnotnull(day" in one._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job", [stream_jobs.presence_positions_stream])
+def test_live_jobs_keep_no_batch_in_memory(spark, landing, monkeypatch, job):
+    root, land = landing
+    land(0)
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda rows: kept.append(rows) or rows)
+    assert job(spark, root).count() > 0
+    assert not kept
+
+
 def test_another_checkpoint_is_refused(spark):
     base = tempfile.mkdtemp(prefix="run-claims-")
     claim(spark, f"{base}/one", f"{base}/out")
