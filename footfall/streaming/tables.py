@@ -53,12 +53,13 @@ def start_profile_table(spark: SparkSession, raw_stream: DataFrame, table: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Only earlier batches count as seen, so a batch that is run again finds its records.
-        batch = one_per_seq(unseen(spark, seen, batch, upto=batch_id - 1)).persist()
-        stored.add(spark, batch_id, profile_rows(decode_sightings(batch).select("key", "seq", "sensorName", "seenEpoch")))
-        commit(spark, quarantine, batch_id, reject_sightings(batch)
+        new = unseen(spark, seen, batch, upto=batch_id - 1)
+        # Copies are removed once records are decoded: a few short columns move, not the texts.
+        sightings = one_per_seq(decode_sightings(new).select("key", "seq", "sensorName", "seenEpoch"))
+        stored.add(spark, batch_id, profile_rows(sightings))
+        commit(spark, quarantine, batch_id, one_per_seq(reject_sightings(new))
                .select("key", "value", "seq", "arrived", "reason"))
         seen.add(spark, batch_id, seqs_of(batch))
-        batch.unpersist()
 
     return start(raw_stream.writeStream.foreachBatch(merge), checkpoint, trigger, available_now)
 

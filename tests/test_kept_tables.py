@@ -109,7 +109,7 @@ def test_daily_tables_take_in_each_record_once(spark, odd, landing):
     assert "PartitionFilters: [isnotnull(day" in one._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [stream_jobs.presence_positions_stream])
+@pytest.mark.parametrize("job", [stream_jobs.presence_positions_stream, stream_jobs.device_profile_stream])
 def test_live_jobs_keep_no_batch_in_memory(spark, landing, monkeypatch, job):
     root, land = landing
     land(0)
