Live device profiles: read and parse each sighting once

Symptom: device_profile_stream read every batch of sightings three times, full texts included, and parsed each text twice, for profiles and for rejected records.
Evidence: at 0.11 GB of sightings, two stages of 24 and 28 CPU s each parsed all 1.32 million records; all other stages together took about 10.
Fix: each batch is parsed once into a short table on disk (a few columns, and the texts that fail), from which profiles, rejected records and the record of what was read are made. It is divided by validity and removed after the batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 979 -> 866 s, shuffle 1.85 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.43 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5029 -> 3158 s, shuffle 11.93 -> 12.04 GB, spill 0.00 -> 0.00 GB, read 20.39 -> 8.89 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1036 -> 727 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 1.41 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -15,7 +15,8 @@ are unioned and reduced per key, so they distribute like any aggregation.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,21 @@ def commit(spark: SparkSession, root: str, version: int, df: DataFrame, by: list
     return True
 
 
+@contextmanager
+def stored_meanwhile(spark: SparkSession, root: str, rows: DataFrame, by: list[str]) -> Iterator[DataFrame]:
+    """``rows``, computed once and read from disk for as long as the ``with`` block runs.
+
+    They lie in a new folder under ``root``, which is removed at the end, divided by the
+    columns ``by``: who asks for some values of these reads only their rows.
+    """
+    fs, folder, _ = _fs(spark, f"{root.rstrip('/')}/{uuid.uuid4().hex}")
+    try:
+        rows.write.option("compression", "zstd").partitionBy(*by).parquet(folder.toString())
+        yield spark.read.schema(rows.schema).parquet(folder.toString())
+    finally:
+        fs.delete(folder, True)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table kept current by adding rows, which are reduced when it is read.

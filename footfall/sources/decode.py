@@ -145,17 +145,25 @@ def _parsed_sightings(raw: DataFrame) -> DataFrame:
     return parse_once(raw, DETECTION_WIRE, "_d")
 
 
-def decode_sightings(raw: DataFrame) -> DataFrame:
+def decode_sightings(raw: DataFrame, keep_failed: bool = False) -> DataFrame:
     """Valid sighting records as typed rows.
 
     Columns: key, seq, arrived, sensorName, spotId, rssi, seenEpoch,
     clientMac, manufacturer, countryLocation, generation and ``event``, the
     whole detection.  Landing copies are kept; see ``one_per_seq``.
+
+    With ``keep_failed`` the records that fail stay, told apart by the column
+    ``valid``, and their payload is in ``value``, which is null for valid ones.
+    ``reject_sightings`` then needs to parse only those to find their reasons.
     """
     p = _parsed_sightings(raw)
     d = F.col("_d")
-    return (p.where(F.col("key").isNotNull() & detection_complete(d) & detection_strings_ok(d))
-            .select("key", "seq", "arrived", *_detection_columns(d)))
+    valid = F.col("key").isNotNull() & detection_complete(d) & detection_strings_ok(d)
+    if keep_failed:
+        return (p.withColumn("valid", F.coalesce(valid, F.lit(False)))
+                .select("key", "seq", "arrived", "valid", F.when(~F.col("valid"), F.col("value")).alias("value"),
+                        *_detection_columns(d)))
+    return p.where(valid).select("key", "seq", "arrived", *_detection_columns(d))
 
 
 def reject_sightings(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.operators.profiles import profile_rows, profile_table, profiles_of
 from footfall.operators.seen import seen_table, seqs_of, unseen
 from footfall.operators.settings import current_settings_table, settings_latest
-from footfall.operators.tables import claim, commit
+from footfall.operators.tables import claim, commit, stored_meanwhile
 from footfall.sources.decode import decode_settings, decode_sightings, reject_settings, reject_sightings
 from footfall.sources.topics import one_per_seq
 from footfall.streaming.runner import start
@@ -52,14 +52,19 @@ def start_profile_table(spark: SparkSession, raw_stream: DataFrame, table: str,
     claim(spark, checkpoint, table, quarantine, seen.path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Only earlier batches count as seen, so a batch that is run again finds its records.
-        new = unseen(spark, seen, batch, upto=batch_id - 1)
-        # Copies are removed once records are decoded: a few short columns move, not the texts.
-        sightings = one_per_seq(decode_sightings(new).select("key", "seq", "sensorName", "seenEpoch"))
-        stored.add(spark, batch_id, profile_rows(sightings))
-        commit(spark, quarantine, batch_id, one_per_seq(reject_sightings(new))
-               .select("key", "value", "seq", "arrived", "reason"))
-        seen.add(spark, batch_id, seqs_of(batch))
+        # Every use of a batch reads all of it again, so texts are parsed once, here.  What the outputs
+        # share is short: a few columns, and the texts that fail.
+        decoded = decode_sightings(batch, keep_failed=True).select(
+            "key", "seq", "arrived", "value", "sensorName", "seenEpoch", "valid")
+        with stored_meanwhile(spark, f"{checkpoint.rstrip('/')}-batch", decoded, by=["valid"]) as records:
+            # Only earlier batches count as seen, so a batch that is run again finds its records.
+            new = unseen(spark, seen, records, upto=batch_id - 1)
+            sightings = one_per_seq(new.where("valid").select("key", "seq", "sensorName", "seenEpoch"))
+            stored.add(spark, batch_id, profile_rows(sightings))
+            failed = new.where("not valid").select("key", "value", "seq", "arrived")
+            commit(spark, quarantine, batch_id, one_per_seq(reject_sightings(failed))
+                   .select("key", "value", "seq", "arrived", "reason"))
+            seen.add(spark, batch_id, seqs_of(records))
 
     return start(raw_stream.writeStream.foreachBatch(merge), checkpoint, trigger, available_now)
 

@@ -16,7 +16,7 @@ from footfall.operators.counters import distinct_key_count
 from footfall.operators.presence import presence_positions
 from footfall.operators.profiles import device_profile
 from footfall.operators.settings import settings_history, settings_latest
-from footfall.operators.tables import committed_paths
+from footfall.operators.tables import committed_paths, read_all_committed
 from footfall.plans import counter_jobs, stream_jobs
 from footfall.schemas import DEVICES_COUNTER_KEY, POSITIONS, SETTINGS, SIGHTINGS
 from footfall.sources.decode import (
@@ -28,6 +28,7 @@ from footfall.streaming.positions import start_positions, written_positions
 from footfall.streaming.runner import observed, run_to_end, start
 from footfall.streaming.windows import dated_ahead, live_unique_devices
 from tests.compare import normalized
+from tests.test_hand_cases import detection, rows as topic_rows
 
 PARTS = 4
 
@@ -148,6 +149,31 @@ def test_profile_stream_equals_batch_in_any_file_order(spark, odd):
     assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
 
 
+def test_profile_stream_parses_each_payload_once(spark):
+    # Made-up records, some broken or without key or seq; the second file has copies of the first one's.
+    base = tempfile.mkdtemp(prefix="run-once-")
+    first = [("a", detection(seen=10), 1, 5), ("a", detection(seen=10), 1, 5), ("a", detection(seen=90_000), None, 6),
+             ("a", detection(seen=90_000), None, 6), (None, detection(), 2, 6), ("b", None, 3, 6), ("b", "{", 4, 7), ("b", "{", 4, 7)]
+    second = [*first[:2], first[6], ("a", detection(seen=5), 5, 8), ("b", detection(seen=7), 6, 8), ("b", detection(apMac=None), 7, 9)]
+    for records in (first, second):
+        topic_rows(spark, records).coalesce(1).write.mode("append").parquet(f"{base}/live")
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        parsed.add(1)
+        return value
+
+    raw = stream_topic(spark, f"{base}/live", max_files_per_trigger=1).withColumn("value", counted("value"))
+    run_to_end(tables.start_profile_table(spark, raw, f"{base}/table", f"{base}/q", f"{base}/ckpt", available_now=True))
+    assert parsed.value == len(first) + len(second)
+    assert os.listdir(f"{base}/ckpt-batch") == []
+    assert sorted(map(tuple, tables.current_profiles(spark, f"{base}/table").collect())) == [("a", 5, 90_000, 3, 1, 2), ("b", 7, 7, 1, 1, 1)]
+    failed = read_all_committed(spark, f"{base}/q", "key string, value string, seq long, arrived timestamp, reason string")
+    assert sorted((r.seq, r.reason, r.key, r.value is None) for r in failed.collect()) == [
+        (2, "null_key", None, False), (3, "null_value", "b", True), (4, "malformed", "b", False), (7, "missing_field", "b", False)]
+
+
 def test_positions_stream_round_trips_through_the_topic(spark, odd):
     base, live, files = staged(odd, SIGHTINGS)
     publish(files, live, range(PARTS))
