Web archives: unpack gzipped archives record by record

Symptom: op4_warc took 717 CPU s a GB of pages, 616 of them in Python, and grew faster than its input.
Evidence: the two stages that read archives took 86 of about 102 task seconds. gzip.decompress copies the rest of the archive for each member, and every record is one: 1,350 ms for an archive of 2,000 records, against 101 ms when read as a stream.
Fix: records are unpacked and parsed one at a time from a gzip stream, so an archive's whole content is no longer held in memory either.
Effect: at 0.6 GB of input CPU 348 -> 236 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 1340 -> 716 s, shuffle 2.30 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 8.91 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 73 -> 73 MB; with hot keys, at 0.6 GB of input CPU 191 -> 204 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -16,9 +16,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,19 +131,27 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 1 << 15,
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, bytes], bytes]]:
-    """Headers and content of each record of an uncompressed archive."""
-    at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        if not archive.startswith(b"WARC/", at):
-            raise ValueError(f"no WARC record at byte {at}")
-        headers = {k.lower().decode(): v for k, v in _HEADER.findall(archive, archive.index(b"\r\n", at), end)}
-        start = end + 4
-        at = start + int(headers["content-length"])
-        if archive[at:at + 4] != b"\r\n\r\n":
-            raise ValueError(f"a record does not end at byte {at}")
-        yield headers, archive[start:at]
-        at += 4
+    """Headers and content of each record of an archive, gzipped or not.
+
+    Records are unpacked one at a time, as they are asked for.  Unpacking all at once with
+    ``gzip.decompress`` would copy the rest of the archive for every member.
+    """
+    file = io.BytesIO(archive)
+    if archive.startswith(b"\x1f\x8b"):
+        file = gzip.open(file)
+    while head := file.readline():
+        if not head.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record at byte {file.tell() - len(head)}")
+        while not head.endswith(b"\r\n\r\n"):
+            line = file.readline()
+            if not line:
+                raise ValueError("the last record's headers do not end")
+            head += line
+        headers = {k.lower().decode(): v for k, v in _HEADER.findall(head, head.index(b"\r\n"))}
+        content = file.read(int(headers["content-length"]))
+        if file.read(4) != b"\r\n\r\n":
+            raise ValueError(f"a record does not end before byte {file.tell()}")
+        yield headers, content
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,14 +165,13 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch["content"]:
-                data = archive.as_py()
-                rows = [(text(h["warc-record-id"]), text(h["warc-type"]), text(h.get("warc-refers-to")),
-                         text(h.get("warc-segment-origin-id")), number(h.get("warc-segment-number")),
-                         number(h.get("warc-segment-total-length")), block)
-                        for h, block in parse_records(gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data)]
-                for at in range(0, len(rows), 500):
+                records = parse_records(archive.as_py())
+                while rows := [(text(h["warc-record-id"]), text(h["warc-type"]), text(h.get("warc-refers-to")),
+                                text(h.get("warc-segment-origin-id")), number(h.get("warc-segment-number")),
+                                number(h.get("warc-segment-total-length")), block)
+                               for h, block in islice(records, 500)]:
                     yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
-                        zip(*rows[at:at + 500]), (pa.string(),) * 4 + (pa.int32(), pa.int64(), pa.binary()))],
+                        zip(*rows), (pa.string(),) * 4 + (pa.int32(), pa.int64(), pa.binary()))],
                         ["record_id", "record_type", "refers_to", "origin", "segment", "total", "block"])
 
     files = spark.read.format("binaryFile").load(folder).select("content")

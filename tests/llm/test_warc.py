@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import random
 import re
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -80,3 +82,27 @@ def test_archives_of_other_writers(spark, tmp_path, pack):
     Path(tmp_path, "other.warc").write_bytes(archive)
     [row] = warc.read_pages(spark, str(tmp_path)).collect()
     assert (row.record_id, row.payload, row.refers_to) == ("<urn:uuid:2>", b"hello", None)
+
+
+def test_archives_are_unpacked_record_by_record():
+    # Made-up records whose content does not compress, each a gzip member.
+    blocks = [bytes([i]) + random.Random(i).randbytes(50_000) for i in range(200)]
+    records = [b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(b), b) for b in blocks]
+    archive = b"".join(map(gzip.compress, records))
+    tracemalloc.start()
+    found = [block[0] for _, block in warc.parse_records(archive + bytes(100))]  # some writers pad files with zeros
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == list(range(200)) and most < len(archive) * 1.2
+    assert [block for _, block in warc.parse_records(b"".join(records))] == blocks
+
+
+@pytest.mark.parametrize("cut", [-3, -40])
+def test_a_cut_off_archive_is_refused(cut):
+    # A made-up archive, damaged on purpose.
+    record = b"WARC/1.1\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    with pytest.raises(EOFError):
+        list(warc.parse_records(gzip.compress(record)[:cut]))
+    for broken in (record[:-1], record[:20], b"x" + record):
+        with pytest.raises(ValueError):
+            list(warc.parse_records(broken))
