Live device profiles: look up earlier records once per batch

Symptom: with several batches, device_profile_stream read the table of records seen before three times per batch, and that table grows with all that was ever read.
Evidence: over four batches of 165,000 records, Spark's event log counted 6.83 million rows read; the lookup was worked out for its size check, for the profiles and for the rejected records.
Fix: what the table knows about a batch is stored beside the batch's short table, used for all three, and removed after the batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 979 -> 866 s, shuffle 1.85 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.43 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5029 -> 3158 s, shuffle 11.93 -> 12.04 GB, spill 0.00 -> 0.00 GB, read 20.39 -> 8.89 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1036 -> 727 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 1.41 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -36,15 +36,27 @@ def seqs_of(records: DataFrame) -> DataFrame:
     return records.select(_block().alias("block"), F.call_function("shiftleft", F.lit(1).cast("long"), _bit()).alias("bits"))
 
 
-def unseen(spark: SparkSession, table: StoredTable, records: DataFrame, upto: int | None = None) -> DataFrame:
+def seen_near(spark: SparkSession, table: StoredTable, records: DataFrame, upto: int | None = None) -> DataFrame:
+    """The rows of the table, as of version ``upto``, for the blocks in which ``records`` lie."""
+    if not _has_rows(spark, table, upto):
+        return table.rows(spark, upto)
+    return table.rows(spark, upto).join(records.select(_block().alias("block")).distinct(), "block", "left_semi")
+
+
+def _has_rows(spark: SparkSession, table: StoredTable, upto: int | None) -> bool:
+    return any(upto is None or version <= upto for version in committed_versions(spark, table.deltas))
+
+
+def unseen(spark: SparkSession, table: StoredTable, records: DataFrame, upto: int | None = None,
+           near: DataFrame | None = None) -> DataFrame:
     """The records whose ``seq`` the table, as of version ``upto``, does not have.
 
-    Copies within ``records`` are all kept.
+    Copies within ``records`` are all kept.  Each use of the result reads the whole table
+    again, unless ``near`` has what ``seen_near`` gave, stored before.
     """
-    if not any(upto is None or version <= upto for version in committed_versions(spark, table.deltas)):
+    if not _has_rows(spark, table, upto):
         return records
-    blocks = records.select(_block().alias("block")).distinct()
-    known = broadcast_if_small(table.rows(spark, upto).join(blocks, "block", "left_semi"))
+    known = broadcast_if_small(seen_near(spark, table, records, upto) if near is None else near)
     return (records.withColumn("block", _block()).join(known, "block", "left")
             .where(F.coalesce(F.getbit("bits", _bit()), F.lit(0)) == 0)
             .select(*records.columns))

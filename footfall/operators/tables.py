@@ -85,7 +85,7 @@ def commit(spark: SparkSession, root: str, version: int, df: DataFrame, by: list
 
 
 @contextmanager
-def stored_meanwhile(spark: SparkSession, root: str, rows: DataFrame, by: list[str]) -> Iterator[DataFrame]:
+def stored_meanwhile(spark: SparkSession, root: str, rows: DataFrame, by: list[str] | None = None) -> Iterator[DataFrame]:
     """``rows``, computed once and read from disk for as long as the ``with`` block runs.
 
     They lie in a new folder under ``root``, which is removed at the end, divided by the
@@ -93,7 +93,7 @@ def stored_meanwhile(spark: SparkSession, root: str, rows: DataFrame, by: list[s
     """
     fs, folder, _ = _fs(spark, f"{root.rstrip('/')}/{uuid.uuid4().hex}")
     try:
-        rows.write.option("compression", "zstd").partitionBy(*by).parquet(folder.toString())
+        rows.write.option("compression", "zstd").partitionBy(*by or []).parquet(folder.toString())
         yield spark.read.schema(rows.schema).parquet(folder.toString())
     finally:
         fs.delete(folder, True)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.profiles import profile_rows, profile_table, profiles_of
-from footfall.operators.seen import seen_table, seqs_of, unseen
+from footfall.operators.seen import seen_near, seen_table, seqs_of, unseen
 from footfall.operators.settings import current_settings_table, settings_latest
 from footfall.operators.tables import claim, commit, stored_meanwhile
 from footfall.sources.decode import decode_settings, decode_sightings, reject_settings, reject_sightings
@@ -56,9 +56,11 @@ def start_profile_table(spark: SparkSession, raw_stream: DataFrame, table: str,
         # share is short: a few columns, and the texts that fail.
         decoded = decode_sightings(batch, keep_failed=True).select(
             "key", "seq", "arrived", "value", "sensorName", "seenEpoch", "valid")
-        with stored_meanwhile(spark, f"{checkpoint.rstrip('/')}-batch", decoded, by=["valid"]) as records:
-            # Only earlier batches count as seen, so a batch that is run again finds its records.
-            new = unseen(spark, seen, records, upto=batch_id - 1)
+        folder, before = f"{checkpoint.rstrip('/')}-batch", batch_id - 1
+        # Only earlier batches count as seen, so a batch that is run again finds its records.
+        with (stored_meanwhile(spark, folder, decoded, by=["valid"]) as records,
+              stored_meanwhile(spark, folder, seen_near(spark, seen, records, before)) as near):
+            new = unseen(spark, seen, records, before, near)
             sightings = one_per_seq(new.where("valid").select("key", "seq", "sensorName", "seenEpoch"))
             stored.add(spark, batch_id, profile_rows(sightings))
             failed = new.where("not valid").select("key", "value", "seq", "arrived")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.seen import seen_table, seqs_of, unseen
-from footfall.operators.tables import claim, committed_versions
+from footfall.operators.tables import StoredTable, claim, committed_versions
 from footfall.plans import counter_jobs, daily_tables, presence_jobs, settings_jobs, stream_jobs
 from footfall.schemas import POSITIONS, SETTINGS, SIGHTINGS, TOPICS
 from footfall.session import job_folder
@@ -138,6 +138,26 @@ def test_seen_records_are_told_exactly(spark):
     assert {r.seq for r in unseen(spark, table, ids, upto=0).collect()} == {r.seq for r in ids.collect()} - set(read[:5])
 
 
+def test_a_live_batch_reads_the_table_of_seen_records_once(spark, landing, monkeypatch):
+    root, land = landing
+    reads = []
+    rows = StoredTable.rows
+    monkeypatch.setattr(StoredTable, "rows", lambda table, spark, upto=None: counted(rows(table, spark, upto), table.path))
+
+    def counted(found, path):
+        if not path.endswith("-seen"):
+            return found
+        read = spark.sparkContext.accumulator(0)
+        reads.append((read, found.count()))
+        return found.withColumn("block", F.udf(lambda block: read.add(1) or block, "long")("block"))
+
+    for i in range(2):
+        land(i)
+        stream_jobs.device_profile_stream(spark, root)
+    read, size = reads[-1]
+    assert 0 < size <= read.value < 2 * size
+
+
 def test_seen_records_far_apart_take_little_room(spark):
     table = seen_table(tempfile.mkdtemp(prefix="run-apart-") + "/seen")
     table.add(spark, 0, seqs_of(spark.range(1000).select((F.col("id") * 2**22).alias("seq"))))
